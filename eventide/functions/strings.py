@@ -55,7 +55,7 @@ def decimal_double(col: Column | str) -> Column:
 
 
 @F.pandas_udf(T.IntegerType())
-def _java_hash(names: pd.Series) -> pd.Series:
+def java_string_hash_udf(names: pd.Series) -> pd.Series:
     def one(s):
         if s is None:
             return None
@@ -74,7 +74,7 @@ def java_string_hash(col: Column | str) -> Column:
     vectorised pandas function.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return _java_hash(c)
+    return java_string_hash_udf(c)
 
 
 def shortest_double_text(col: Column | str) -> Column:

@@ -75,6 +75,33 @@ def hot_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_pages(_judged_gets(spark, data_dir))
 
 
+# Reference query: parse with DuckDB functions, watermark by a running max over line_no.
+PARSED_WITH_WATERMARK_DUCKDB = r"""
+WITH p AS (
+  SELECT line_no, string_split(line, ' ') AS a FROM access_lines),
+q AS (SELECT line_no, a[1] AS ip, a[2] AS user_id, a[6] AS method, a[7] AS url,
+             epoch(try_strptime(a[4], '%d/%m/%Y:%H:%M:%S'))::BIGINT AS t
+      FROM p WHERE len(a) >= 7),
+v AS (SELECT * FROM q WHERE t IS NOT NULL),
+w AS (SELECT *, max(t) OVER (ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                 - 60 AS wm FROM v)
+"""
+
+HOT_PAGES_DUCKDB = PARSED_WITH_WATERMARK_DUCKDB + r""",
+g AS (SELECT * FROM w WHERE method = 'GET'),
+x AS (SELECT url, (t // 5 + i) * 5 AS wend, wm FROM g, range(1, 121) r(i)),
+c AS (SELECT wend * 1000 AS window_end, url, count(*) AS cnt FROM x
+      WHERE wm IS NULL OR wm < wend + 60 GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY window_end ORDER BY cnt DESC, url) AS rank FROM c)
+SELECT window_end, url, cnt, rank FROM r WHERE rank <= 3
+"""
+
+LATE_PAGE_REQUESTS_DUCKDB = PARSED_WITH_WATERMARK_DUCKDB + r"""
+SELECT line_no, ip, user_id, to_timestamp(t) AS ts, method, url FROM w
+WHERE method = 'GET' AND wm >= (t // 5) * 5 + 600 + 60
+"""
+
+
 def late_page_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """GET requests that arrived too late for every window holding them."""
     return (_judged_gets(spark, data_dir).where(F.col("skip") >= 120)

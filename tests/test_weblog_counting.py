@@ -28,27 +28,9 @@ def test_parse_rejects_month_13_and_shifted_fields(spark):
     assert sorted(r.line_no for r in bad.collect()) == [2, 3, 4, 5]
 
 
-HOT_PAGES_DUCKDB = r"""
-WITH p AS (
-  SELECT line_no, string_split(line, ' ') AS a FROM access_lines),
-q AS (SELECT line_no, a[6] AS method, a[7] AS url,
-             epoch(try_strptime(a[4], '%d/%m/%Y:%H:%M:%S'))::BIGINT AS t
-      FROM p WHERE len(a) >= 7),
-v AS (SELECT * FROM q WHERE t IS NOT NULL),
-w AS (SELECT *, max(t) OVER (ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
-                 - 60 AS wm FROM v),
-g AS (SELECT * FROM w WHERE method = 'GET'),
-x AS (SELECT url, (t // 5 + i) * 5 AS wend, wm FROM g, range(1, 121) r(i)),
-c AS (SELECT wend * 1000 AS window_end, url, count(*) AS cnt FROM x
-      WHERE wm IS NULL OR wm < wend + 60 GROUP BY ALL),
-r AS (SELECT *, row_number() OVER (PARTITION BY window_end ORDER BY cnt DESC, url) AS rank FROM c)
-SELECT window_end, url, cnt, rank FROM r WHERE rank <= 3
-"""
-
-
 def test_hot_pages_match_brute_force(spark, sf_dir):
     got = rows_of_spark(weblog.hot_pages(spark, sf_dir))
-    want = rows_of_duck(duck(sf_dir), HOT_PAGES_DUCKDB)
+    want = rows_of_duck(duck(sf_dir), weblog.HOT_PAGES_DUCKDB)
     assert_same_rows(got, want, key_len=2)
 
 
@@ -57,11 +39,8 @@ def test_late_requests_and_counted_requests_partition_gets(spark, sf_dir):
     parsed = weblog.parse_access_log(spark, sf_dir)
     assert late.count() > 0
     assert late.join(parsed, "line_no", "left_anti").count() == 0
-    # brute force: a late row's watermark passes every window of its ts
-    con = duck(sf_dir)
-    want = con.execute(HOT_PAGES_DUCKDB.split("g AS")[0].rstrip().rstrip(",") + """
-        SELECT line_no FROM w WHERE method = 'GET' AND wm >= (t // 5) * 5 + 600 + 60""").fetchall()
-    assert sorted(r.line_no for r in late.collect()) == sorted(r[0] for r in want)
+    want = rows_of_duck(duck(sf_dir), weblog.LATE_PAGE_REQUESTS_DUCKDB)
+    assert_same_rows(rows_of_spark(late), want, key_len=1)
 
 
 def test_blocked_watermark_equals_single_block(spark):
@@ -78,7 +57,7 @@ def test_blocked_watermark_equals_single_block(spark):
 def test_bloom_screen_has_no_false_negatives(spark, sf_dir):
     got = weblog.url_bloom_screen(spark, sf_dir)
     con = duck(sf_dir)
-    truth = con.execute(HOT_PAGES_DUCKDB.split("g AS")[0].rstrip().rstrip(",") + """
+    truth = con.execute(weblog.PARSED_WITH_WATERMARK_DUCKDB + """
         , d AS (SELECT DISTINCT to_timestamp(t)::DATE AS day, url FROM v)
         SELECT day, url, EXISTS (SELECT 1 FROM d d2 WHERE d2.url = d.url AND d2.day < d.day)
         FROM d""").fetchall()
