@@ -260,6 +260,11 @@ def committed_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     return committed_transfers_tables(spark, data_dir)[0]
 
 
+def undecided_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transfer transactions with neither a COMMIT nor an ABORT, with their record counts."""
+    return committed_transfers_tables(spark, data_dir)[1]
+
+
 COMMITTED_TRANSFERS_DUCKDB = """
 WITH t AS (SELECT txn_id, bool_or(control = 'COMMIT') AS c FROM messages
            WHERE topic = 'transfers' AND control IS NOT NULL AND txn_id IS NOT NULL GROUP BY 1)

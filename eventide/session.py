@@ -61,7 +61,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         # A single-machine session has no shared storage to name; its own
         # scratch folder is the only place every task can reach.
         root = tempfile.mkdtemp(prefix="eventide-")
-        spark.conf.set(CHECKPOINT_CONF, root)
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 

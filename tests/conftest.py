@@ -15,9 +15,8 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(master="local[4]", shuffle_partitions=8, app_name="eventide-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
+    if not session.sparkContext.getCheckpointDir():
         root = tempfile.mkdtemp(prefix="eventide-tests-")
-        session.conf.set("spark.checkpoint.dir", root)
         session.sparkContext.setCheckpointDir(root)
     yield session
     session.stop()
