@@ -26,3 +26,25 @@ def test_jump_alerts_stream_survives_restart(spark, sf_dir, tmp_path):
     want = rows_of_spark(sensors.temperature_jumps(spark, sf_dir))
     assert want
     assert_same_rows(got, want, key_len=1)
+
+
+def test_hot_items_stream_equals_batch_for_closed_windows(spark, small_dir, tmp_path):
+    import pyarrow as pa
+
+    from eventide.plans import clickstream
+    from eventide.streaming.ranking import hot_items_stream
+    table = pq.read_table(f"{small_dir}/user_behavior.parquet")
+    src = tmp_path / "src"
+    os.makedirs(src)
+    pq.write_table(table, src / "part-0.parquet")
+    # A made-up far-future page view closes every real window.
+    closer = pa.table({"user_id": [0], "item_id": [0], "category_id": [0], "behavior": ["pv"],
+                       "ts": [max(table.column("ts").to_pylist()) + 10 * 86400]},
+                      schema=table.schema)
+    pq.write_table(closer, src / "part-1.parquet")
+    stream = (spark.readStream.schema(SCHEMAS["user_behavior"]).option("maxFilesPerTrigger", 1)
+              .parquet(str(src)))
+    hot_items_stream(stream, str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    got = rows_of_spark(spark.read.parquet(str(tmp_path / "out")).drop("batch_id"))
+    want = rows_of_spark(clickstream.hot_items(spark, small_dir))
+    assert_same_rows(got, want, key_len=2)
