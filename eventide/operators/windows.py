@@ -51,6 +51,38 @@ def sliding_pane_counts(df: DataFrame, keys: Sequence[str], ts_seconds: Column,
             .agg(F.sum("_c").alias("cnt")))
 
 
+def window_apply(df: DataFrame, keys: Sequence[str], ts_seconds: Column, size_s: int, fn,
+                 schema) -> DataFrame:
+    """Run ``fn(pandas rows) -> pandas rows`` over all rows of each (key, tumbling window).
+
+    For results no built-in aggregate expresses; each group is one key's rows
+    of one window, so its size is bounded by the window length.
+    """
+    start = tumbling_start(ts_seconds, size_s)
+    return df.withColumn("window_start", start).groupBy(*keys, "window_start").applyInPandas(
+        fn, schema)
+
+
+def partition_map(df: DataFrame, fn, schema, setup=None, teardown=None) -> DataFrame:
+    """Map batches of each partition with per-task set-up and tear-down.
+
+    ``setup(partition_id)`` runs once per task and its result is passed to
+    ``fn(resource, pandas batch)``; ``teardown(resource)`` runs when the task's
+    input is exhausted.
+    """
+    def run(batches):
+        from pyspark import TaskContext
+        ctx = TaskContext.get()
+        resource = setup(ctx.partitionId() if ctx else 0) if setup else None
+        try:
+            for batch in batches:
+                yield fn(resource, batch)
+        finally:
+            if teardown:
+                teardown(resource)
+    return df.mapInPandas(run, schema)
+
+
 def tumbling_start(ts_seconds: Column, size_s: int) -> Column:
     """Epoch-aligned start (seconds) of the tumbling window holding the time."""
     return (F.floor(ts_seconds / F.lit(size_s)) * size_s).cast("long")

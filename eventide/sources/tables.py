@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 _S, _L, _I, _D = T.StringType(), T.LongType(), T.IntegerType(), T.DoubleType()
-_TS, _B = T.TimestampType(), T.BooleanType()
+_TS = T.TimestampType()
 
 
 def _schema(*fields) -> T.StructType:

@@ -120,10 +120,8 @@ def test_udfs_and_sql_forms(spark, sf_dir):
 
     def java_hash(text):
         h = 0
-        for ch in text.encode("utf-16-le"):
-            pass
-        for unit in [int.from_bytes(text.encode("utf-16-le")[i:i + 2], "little")
-                     for i in range(0, len(text.encode("utf-16-le")), 2)]:
+        data = text.encode("utf-16-le")
+        for unit in [int.from_bytes(data[i:i + 2], "little") for i in range(0, len(data), 2)]:
             h = (31 * h + unit) & 0xFFFFFFFF
         return h - (1 << 32) if h >= (1 << 31) else h
     assert all(r.name_hash == java_hash(r.name) for r in hashed)
@@ -159,3 +157,24 @@ def test_topic_relay(spark, sf_dir):
     got = ss.sensor_topic_relay(spark, sf_dir).collect()
     assert all(r.name == "sensor-00-0006" for r in got)
     assert all(r.payload == f"{r.name},{r.temperature!r}" for r in got)
+
+
+def test_window_apply_median_and_partition_map(spark):
+    import pandas as pd
+
+    from eventide.operators.windows import partition_map, window_apply
+    df = spark.createDataFrame(BOUNDARY, SCHEMA)
+
+    def median(pdf):
+        return pd.DataFrame({"name": [pdf["name"].iloc[0]],
+                             "window_start": [pdf["window_start"].iloc[0]],
+                             "median": [float(pdf["temperature"].median())]})
+    got = window_apply(df, ["name"], F.col("ts"), 10, median,
+                       "name string, window_start long, median double").collect()
+    assert sorted((r.name, r.window_start, r.median) for r in got) == [
+        ("a", 0, 25.0), ("a", 10, 30.0), ("b", 0, 5.0), ("b", 20, 4.0)]
+
+    def tag(part, pdf):
+        return pdf.assign(part=part)
+    out = partition_map(df, tag, SCHEMA + ", part int", setup=lambda pid: pid).collect()
+    assert len(out) == len(BOUNDARY) and all(r.part is not None for r in out)
