@@ -204,17 +204,19 @@ WHERE topic = 'order_events' AND control IS NULL AND tag IN ('paid', 'shipped')
 def compact_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log compaction: the newest record of each message key per topic."""
     newest = F.max_by(F.struct("msg_id", "tag", "body", "store_ts"),
-                      F.struct("store_ts", "queue_id", "queue_offset"))
+                      F.struct("store_ts", "queue_id", "queue_offset", "msg_id"))
     return (_data_records(spark, data_dir).where(F.col("msg_key").isNotNull())
             .groupBy("topic", "msg_key").agg(newest.alias("_r"))
             .select("topic", "msg_key", "_r.msg_id", "_r.tag", "_r.body", "_r.store_ts"))
 
 
 COMPACT_LATEST_DUCKDB = """
-SELECT topic, msg_key, arg_max(msg_id, (store_ts, queue_id, queue_offset)),
-       arg_max(tag, (store_ts, queue_id, queue_offset)), arg_max(body, (store_ts, queue_id, queue_offset)),
-       max(store_ts)
-FROM messages WHERE control IS NULL AND msg_key IS NOT NULL GROUP BY ALL
+WITH k AS (
+  SELECT topic, msg_key,
+         arg_max({'msg_id': msg_id, 'tag': tag, 'body': body},
+                 (store_ts, queue_id, queue_offset, msg_id)) AS r, max(store_ts) AS store_ts
+  FROM messages WHERE control IS NULL AND msg_key IS NOT NULL GROUP BY ALL)
+SELECT topic, msg_key, r.msg_id, r.tag, r.body, store_ts FROM k
 """
 
 
