@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.net import ipv4_to_long
 from eventide.operators.buckets import range_buckets
-from eventide.operators.ordering import watermark_before
+from eventide.operators.ordering import number_rows, watermark_before
 from eventide.operators.windows import sliding_pane_counts, top_n_per_group
 from eventide.sources.tables import read_table
 from eventide.sources.text import parse_access_lines
@@ -62,12 +62,35 @@ def _judged_gets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rank_pages(gets: DataFrame, size_s: int = 600, slide_s: int = 5, n: int = 3) -> DataFrame:
-    """Top ``n`` URLs per sliding window, counting each row only in windows it was on time for."""
-    counts = sliding_pane_counts(gets, ["url"], F.unix_seconds("ts"), size_s, slide_s,
+    """Top ``n`` URLs per sliding window, counting each row only in windows it was on time for.
+
+    Each request is copied into up to size/slide windows, so the URL text
+    (often hundreds of characters) is first replaced by a dense id that keeps
+    byte order; counting and ranking run on 64-bit ids, and only the kept
+    rows get their URL back.
+    """
+    parts = int(gets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ids = order_preserving_ids(gets, "url", parts)
+    coded = gets.join(ids, "url").drop("url")
+    counts = sliding_pane_counts(coded, ["url_id"], F.unix_seconds("ts"), size_s, slide_s,
                                  first_window=F.col("skip"))
-    ranked = top_n_per_group(counts, ["window_end"], [F.col("cnt").desc(), F.col("url").asc()], n)
-    return ranked.select((F.col("window_end") * 1000).alias("window_end"), "url", "cnt",
-                         F.col("rank").cast("int").alias("rank"))
+    ranked = top_n_per_group(counts, ["window_end"], [F.col("cnt").desc(), F.col("url_id").asc()],
+                             n)
+    return ranked.join(ids, "url_id").select(
+        (F.col("window_end") * 1000).alias("window_end"), "url", "cnt",
+        F.col("rank").cast("int").alias("rank"))
+
+
+def order_preserving_ids(df: DataFrame, col: str, parts: int) -> DataFrame:
+    """Dense ids 1..n for the distinct values of ``col``, increasing in byte order.
+
+    The distinct values are range-partitioned, so partition numbers increase
+    with the values and serve as the blocks of a blocked row numbering.
+    """
+    distinct = df.select(col).distinct().repartitionByRange(parts, col)
+    numbered = number_rows(distinct.withColumn("_part", F.spark_partition_id()), [], [col],
+                           F.col("_part"), f"{col}_id")
+    return numbered.select(col, f"{col}_id")
 
 
 def hot_pages(spark: SparkSession, data_dir: str) -> DataFrame:
