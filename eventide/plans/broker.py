@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from eventide.functions.strings import decimal_long
 from eventide.operators.ordering import block_by, number_rows, running
+from eventide.operators.quantiles import exact_percentiles
 from eventide.session import work_dir
 from eventide.sources.tables import read_table
 
@@ -140,9 +141,12 @@ def delivery_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     lat = first.join(born, "msg_id").select(
         "consumer_group", "topic",
         ((F.unix_micros("delivered_ts") - F.unix_micros("born_ts")) / 1000.0).alias("ms"))
-    return lat.groupBy("consumer_group", "topic").agg(
-        F.count(F.lit(1)).alias("deliveries"), F.avg("ms").alias("avg_ms"),
-        F.percentile("ms", 0.5).alias("p50_ms"), F.percentile("ms", 0.99).alias("p99_ms"))
+    keys = ["consumer_group", "topic"]
+    summary = lat.groupBy(*keys).agg(F.count(F.lit(1)).alias("deliveries"),
+                                     F.avg("ms").alias("avg_ms"))
+    q = exact_percentiles(lat, keys, F.col("ms"), [0.5, 0.99])
+    return summary.join(q, keys).select(*keys, "deliveries", "avg_ms",
+                                         F.col("p_0").alias("p50_ms"), F.col("p_1").alias("p99_ms"))
 
 
 DELIVERY_LATENCY_DUCKDB = """
