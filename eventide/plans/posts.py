@@ -45,22 +45,28 @@ def build_index(posts: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     return index, lengths, S.term_stats(index, "post_id")
 
 
-def store_index(spark: SparkSession, index: DataFrame, lengths: DataFrame, stats: DataFrame,
-                root: str, partitions: int | None = None) -> DataFrame:
-    """Write the three index tables; postings are range-partitioned and sorted by term."""
+def store_index(spark: SparkSession, index: DataFrame, root: str,
+                partitions: int | None = None) -> DataFrame:
+    """Write the postings range-partitioned and sorted by term, then the side tables.
+
+    Field lengths (sum of term frequencies) and document frequencies are
+    computed from the stored postings, so the documents are analysed once.
+    """
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     (index.repartitionByRange(parts, "field", "term")
      .sortWithinPartitions("field", "term", "post_id").write.mode("overwrite")
      .parquet(f"{root}/postings"))
-    lengths.write.mode("overwrite").parquet(f"{root}/field_lengths")
-    stats.write.mode("overwrite").parquet(f"{root}/term_stats")
-    return spark.read.parquet(f"{root}/postings")
+    stored = spark.read.parquet(f"{root}/postings")
+    (stored.groupBy("post_id", "field").agg(F.sum("tf").cast("int").alias("len"))
+     .write.mode("overwrite").parquet(f"{root}/field_lengths"))
+    S.term_stats(stored, "post_id").write.mode("overwrite").parquet(f"{root}/term_stats")
+    return stored
 
 
 def build_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokenise titles and bodies and store the inverted index with its side tables."""
-    index, lengths, stats = build_index(_posts(spark, data_dir))
-    return store_index(spark, index, lengths, stats, work_dir(spark, "postings")).select(
+    index = S.postings(_posts(spark, data_dir), "post_id", INDEX_FIELDS)
+    return store_index(spark, index, work_dir(spark, "postings")).select(
         "field", "term", "post_id", "tf", "positions")
 
 
