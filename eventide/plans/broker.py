@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from eventide.functions.strings import decimal_long
 from eventide.operators.ordering import block_by, number_rows, running
+from eventide.operators.logs import replay_from
 from eventide.operators.quantiles import exact_percentiles
 from eventide.session import work_dir
 from eventide.sources.tables import read_table
@@ -379,9 +380,7 @@ def replay_from_time(spark: SparkSession, data_dir: str, topic: str = "order_eve
                      start: str = "2026-03-05 00:00:00") -> DataFrame:
     """Per queue, every record from the first offset stored at or after ``start``."""
     m = _messages(spark, data_dir).where(F.col("topic") == topic)
-    starts = (m.where(F.col("store_ts") >= F.to_timestamp(F.lit(start))).groupBy("queue_id")
-              .agg(F.min("queue_offset").alias("_start")))
-    return (m.join(starts, "queue_id").where(F.col("queue_offset") >= F.col("_start"))
+    return (replay_from(m, "time", start, partition=["queue_id"])
             .select("queue_id", "queue_offset", "msg_id", "store_ts"))
 
 
