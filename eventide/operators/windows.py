@@ -47,8 +47,11 @@ def sliding_pane_counts(df: DataFrame, keys: Sequence[str], ts_seconds: Column,
     expanded = panes.where(F.col("_skip") < per).select(
         *keys, "_c",
         F.explode(F.sequence(F.col("_skip") + 1, F.lit(per))).alias("_i"), "_pane")
-    return (expanded.groupBy(((F.col("_pane") + F.col("_i")) * slide_s).alias("window_end"), *keys)
-            .agg(F.sum("_c").alias("cnt")))
+    # Counting by (window_end, key) rather than partitioning by window first keeps
+    # the partial aggregation before the shuffle, and a following per-window
+    # top-n gets its partial group limit, so no task ever holds a whole window.
+    by_window = expanded.withColumn("window_end", (F.col("_pane") + F.col("_i")) * slide_s)
+    return by_window.groupBy("window_end", *keys).agg(F.sum("_c").alias("cnt"))
 
 
 def window_apply(df: DataFrame, keys: Sequence[str], ts_seconds: Column, size_s: int, fn,
