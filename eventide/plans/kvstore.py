@@ -159,7 +159,9 @@ def kv_hot_keys(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     order = [F.col("requests").desc(), F.col("key").asc()]
     top = counts.orderBy(*order).limit(n).withColumn(
         "rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
-    values = keyed.string_values(ops).select("key", "value")
+    # Only the kept keys' histories are replayed (the top-n table is n rows).
+    wanted = ops.join(F.broadcast(top.select("key")), "key", "left_semi")
+    values = keyed.string_values(wanted).select("key", "value")
     return top.join(values, "key", "left").select("rank", "key", "requests", "value")
 
 

@@ -371,16 +371,17 @@ def team_bucket_summary(spark: SparkSession, data_dir: str) -> DataFrame:
              .where(F.col("m").isNotNull()))
     s = means.agg(F.max("m").alias("max_value"), F.min("m").alias("min_value"),
                   F.avg("m").alias("avg_value"), F.sum("m").alias("sum_value"),
-                  F.count(F.lit(1)).alias("buckets"),
-                  F.collect_list(F.struct("m", "team_name_en")).alias("_all"))
-    return s.select(
-        "max_value",
-        F.array_sort(F.transform(F.filter("_all", lambda x: x["m"] == F.col("max_value")),
-                                 lambda x: x["team_name_en"])).alias("max_teams"),
-        "min_value",
-        F.array_sort(F.transform(F.filter("_all", lambda x: x["m"] == F.col("min_value")),
-                                 lambda x: x["team_name_en"])).alias("min_teams"),
-        "avg_value", "sum_value", "buckets")
+                  F.count(F.lit(1)).alias("buckets")).withColumn("_one", F.lit(1))
+    # Only the teams tied at the extremes are gathered, never the list of all teams.
+    extremes = (means.join(F.broadcast(s.select("max_value", "min_value")),
+                           (F.col("m") == F.col("max_value")) | (F.col("m") == F.col("min_value")))
+                .agg(F.array_sort(F.collect_list(F.when(F.col("m") == F.col("max_value"),
+                                                        F.col("team_name_en")))).alias("max_teams"),
+                     F.array_sort(F.collect_list(F.when(F.col("m") == F.col("min_value"),
+                                                        F.col("team_name_en")))).alias("min_teams"))
+                .withColumn("_one", F.lit(1)))
+    return s.join(extremes, "_one").select("max_value", "max_teams", "min_value", "min_teams",
+                                           "avg_value", "sum_value", "buckets")
 
 
 def name_prefix_selectivity(spark: SparkSession, data_dir: str, longest: int = 10) -> DataFrame:

@@ -193,7 +193,14 @@ def test_ranges_matrix_summary_prefixes(spark, sf_dir):
     assert abs(m[("height_value", "age")].covariance - want[1]) < 1e-9
     assert abs(m[("age", "age")].kurtosis - want[2]) < 1e-6
     s = pl.team_bucket_summary(spark, sf_dir).first()
-    assert s.max_value >= s.avg_value >= s.min_value and s.max_teams
+    means = con.execute("""SELECT team_name_en, avg(height_value) m FROM players
+        WHERE team_name_en IS NOT NULL GROUP BY 1 HAVING m IS NOT NULL""").fetchall()
+    hi, lo = max(m for _, m in means), min(m for _, m in means)
+    assert abs(s.max_value - hi) < 1e-12 and abs(s.min_value - lo) < 1e-12
+    assert s.max_teams == sorted(t for t, m in means if m == hi)
+    assert s.min_teams == sorted(t for t, m in means if m == lo)
+    assert s.buckets == len(means)
+    assert abs(s.sum_value - sum(m for _, m in means)) < 1e-9
     p = {r.prefix_len: r for r in pl.name_prefix_selectivity(spark, sf_dir).collect()}
     assert sorted(p) == list(range(11))
     assert p[0].distinct_values == con.execute(
