@@ -19,36 +19,50 @@ from pyspark.sql import types as T
 
 from eventide.operators.ordering import running
 
+SEGMENTS_PER_CALL = 4096
+
 ALERT_SCHEMA = T.StructType([
     T.StructField("name", T.StringType()), T.StructField("alert_ts", T.LongType()),
     T.StructField("started_ts", T.LongType())])
 
 
 def _segment_alerts(duration: int, as_of: int):
+    """A pandas function that replays every segment of a group of segments in one pass."""
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["role", "ts", "seq"])
-        members = pdf[pdf["role"] == 0]
-        closing = pdf[pdf["role"] == 1]
+        pdf = pdf.sort_values(["_seg", "role", "ts", "seq"])
         name = pdf["name"].iloc[0]
         out = []
-        timer = started = last = None
-        for ts, temp, first, fall in zip(members["ts"], members["temperature"],
-                                         members["is_first"], members["is_fall"]):
-            if timer is not None and timer <= ts:
-                out.append((name, timer, started))
-                timer = None
-            if last is None:
-                rise, drop = bool(first), bool(fall)
-            else:
-                rise, drop = temp > last, temp < last
-            if rise and timer is None:
-                timer, started = ts + duration, ts
-            elif drop:
-                timer = None
-            last = temp
-        if timer is not None:
-            limit = closing["ts"].iloc[0] if len(closing) else as_of
-            if timer <= limit:
+        segs = pdf["_seg"].to_numpy()
+        roles = pdf["role"].to_numpy()
+        tss = pdf["ts"].to_numpy()
+        temps = pdf["temperature"].to_numpy()
+        firsts = pdf["is_first"].to_numpy()
+        falls = pdf["is_fall"].to_numpy()
+        i, n = 0, len(pdf)
+        while i < n:
+            seg = segs[i]
+            timer = started = last = None
+            closed_at = None
+            while i < n and segs[i] == seg:
+                ts = int(tss[i])
+                if roles[i] == 1:
+                    closed_at = ts
+                    i += 1
+                    continue
+                if timer is not None and timer <= ts:
+                    out.append((name, timer, started))
+                    timer = None
+                if last is None:
+                    rise, drop = bool(firsts[i]), bool(falls[i])
+                else:
+                    rise, drop = temps[i] > last, temps[i] < last
+                if rise and timer is None:
+                    timer, started = ts + duration, ts
+                elif drop:
+                    timer = None
+                last = temps[i]
+                i += 1
+            if timer is not None and timer <= (closed_at if closed_at is not None else as_of):
                 out.append((name, timer, started))
         return pd.DataFrame(out, columns=["name", "alert_ts", "started_ts"])
     return run
@@ -80,5 +94,8 @@ def rising_alerts(readings: DataFrame, key: str, ts: str, seq: str, value: str,
     members = seg.select("_seg", *cols, F.lit(0).alias("role"))
     closers = seg.where(F.col("is_fall")).select(
         F.col("_seg_before").alias("_seg"), *cols, F.lit(1).alias("role"))
-    return (members.unionByName(closers).groupBy("name", "_seg")
+    # Segments are grouped in buckets of consecutive start positions so that
+    # one pandas call replays many short segments; a segment never spans buckets.
+    bucket = F.floor(F.col("_seg") / F.lit(SEGMENTS_PER_CALL))
+    return (members.unionByName(closers).groupBy("name", bucket.alias("_bucket"))
             .applyInPandas(_segment_alerts(duration, as_of), ALERT_SCHEMA))
