@@ -1,0 +1 @@
+"""Reusable DataFrame operators."""

@@ -1,0 +1 @@
+"""Table schemas, readers, parsers and sinks."""
