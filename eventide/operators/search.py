@@ -40,6 +40,13 @@ def analyze_query(spark: SparkSession, text: str) -> list[str]:
     return seen
 
 
+def analyze_queries(spark: SparkSession, texts: Sequence[str]) -> list[list[str]]:
+    """Distinct terms of several query texts, analysed together in one small job."""
+    row = spark.range(1).select(*[analyze(F.lit(t)).alias(f"q{i}")
+                                  for i, t in enumerate(texts)]).first()
+    return [list(dict.fromkeys(row[f"q{i}"])) for i in range(len(texts))]
+
+
 def positions_of(tokens: Column, term: str) -> Column:
     """0-based positions at which ``term`` occurs."""
     return F.filter(F.transform(tokens, lambda x, i: F.when(x == F.lit(term), i)),

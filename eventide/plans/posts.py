@@ -102,17 +102,41 @@ MATCH_QUERIES = [("q1", "Quick brown FOX!", "any", None), ("q2", "Quick brown FO
 
 
 def match_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """BM25 match of query texts against bodies: any term, all terms, or a minimum share."""
+    """BM25 match of query texts against bodies: any term, all terms, or a minimum share.
+
+    All queries share one statistics pass and one scoring pass: each term's
+    BM25 weight is computed once per document, each query sums the weights of
+    its own terms, and the per-query rows are produced by one explode.
+    """
     docs = _analyzed(spark, data_dir, "body")
-    out = None
-    for qid, text, mode, pct in MATCH_QUERIES:
-        scored, terms = _scored(spark, docs, "body", text, "b_")
-        need = {"any": 1, "all": len(terms)}.get(mode) or S.min_should_match(len(terms), pct)
-        part = scored.where(F.col("b_matched") >= need).select(
-            F.lit(qid).alias("query_id"), "post_id", F.col("b_score").alias("score"),
-            F.col("b_matched").cast("int").alias("matched"))
-        out = part if out is None else out.unionByName(part)
-    return out
+    analysed = S.analyze_queries(spark, [text for _, text, _, _ in MATCH_QUERIES])
+    queries = [(qid, ts, mode, pct) for (qid, _, mode, pct), ts in zip(MATCH_QUERIES, analysed)]
+    terms = list(dict.fromkeys(t for _, ts, _, _ in queries for t in ts))
+    # Documents are analysed once into a narrow table of (length, tf per term);
+    # its exchange is shared by the statistics and the scoring branch.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    per_doc = docs.select("post_id", F.size("body_tok").alias("_len"),
+                          *[S.term_freq(F.col("body_tok"), t).alias(f"_tf{i}")
+                            for i, t in enumerate(terms)]).repartition(parts, "post_id")
+    stats = per_doc.agg(F.count_if(F.col("_len") > 0).alias("b_N"),
+                        F.avg(F.when(F.col("_len") > 0, F.col("_len"))).alias("b_avg_len"),
+                        *[F.count_if(F.col(f"_tf{i}") > 0).alias(f"b_df_{i}")
+                          for i in range(len(terms))])
+    d = S.attach(per_doc, stats)
+    weights = [S.bm25_term(F.col(f"_tf{i}"), F.col(f"b_df_{i}"), F.col("b_N"), F.col("_len"),
+                           F.col("b_avg_len")) for i in range(len(terms))]
+    d = d.select("post_id", *[w.alias(f"_w{i}") for i, w in enumerate(weights)])
+    rows = []
+    for qid, ts, mode, pct in queries:
+        idx = [terms.index(t) for t in ts]
+        score = sum((F.col(f"_w{i}") for i in idx), F.lit(0.0))
+        matched = sum((F.when(F.col(f"_w{i}") > 0, 1).otherwise(0) for i in idx), F.lit(0))
+        need = {"any": 1, "all": len(ts)}.get(mode) or S.min_should_match(len(ts), pct)
+        rows.append(F.when(matched >= need, F.struct(
+            F.lit(qid).alias("query_id"), score.alias("score"),
+            matched.cast("int").alias("matched"))))
+    hits = F.filter(F.array(*rows), lambda r: r.isNotNull())
+    return d.select("post_id", F.inline(hits)).select("query_id", "post_id", "score", "matched")
 
 
 def _body_match_q1(spark: SparkSession, data_dir: str, extra=()) -> DataFrame:
