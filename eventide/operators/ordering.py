@@ -74,6 +74,19 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str], block: Col
     return out.drop(*drop)
 
 
+def with_balanced_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[str],
+                         parts: int | None = None, name: str = "_rblk") -> DataFrame:
+    """Add a block column from range partitioning on (keys, order).
+
+    Range partitioning samples the data, so blocks hold similar numbers of
+    rows even when the order values are skewed (a busy hour, a hot key);
+    within a key the partition number never decreases along the order, which
+    is what :func:`running` needs of a block.
+    """
+    n = parts or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, *keys, *order).withColumn(name, F.spark_partition_id())
+
+
 def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column,
                 name: str = "n") -> DataFrame:
     """1-based position of each row within its key, in ``order``."""
