@@ -81,10 +81,16 @@ def with_balanced_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[str
     Range partitioning samples the data, so blocks hold similar numbers of
     rows even when the order values are skewed (a busy hour, a hot key);
     within a key the partition number never decreases along the order, which
-    is what :func:`running` needs of a block.
+    is what :func:`running` needs of a block. The sample, and so the block of
+    a row, could differ if the plan were evaluated twice, and :func:`running`
+    reads its input twice; the result is therefore checkpointed (written once
+    to the session's checkpoint folder) before it is used.
     """
+    from eventide.session import checkpoint_root
+    checkpoint_root(df.sparkSession)
     n = parts or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, *keys, *order).withColumn(name, F.spark_partition_id())
+    ranged = df.repartitionByRange(n, *keys, *order).withColumn(name, F.spark_partition_id())
+    return ranged.checkpoint(eager=True)
 
 
 def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column,

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from eventide.functions.geo import KM_PER_MILE, geohash, haversine_km
 from eventide.functions.strings import glob_to_regex
 from eventide.operators import keyed
-from eventide.operators.ordering import number_rows
+from eventide.operators.ordering import number_rows, with_balanced_blocks
 from eventide.session import work_dir
 from eventide.sources.tables import read_table
 
@@ -97,14 +97,14 @@ def kv_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_within_keys(df: DataFrame, key: str, order: list[str], name: str) -> DataFrame:
     """0-based position within each key by ``order``, without sorting a key in one task.
 
-    Rows are range-partitioned by (key, order), so within a key the partition
-    number grows with the order and serves as the block of a blocked row
-    numbering; a very large key is spread over several partitions.
+    Rows are range-partitioned by (key, order) and materialised once, so
+    within a key the partition number grows with the order and serves as the
+    block of a blocked row numbering; a very large key is spread over several
+    partitions.
     """
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(parts, key, *order).withColumn("_part", F.spark_partition_id())
-    numbered = number_rows(ranged, [key], order, F.col("_part"), "_n")
-    return numbered.withColumn(name, (F.col("_n") - 1).cast("long")).drop("_part", "_n")
+    blocked = with_balanced_blocks(df, [key], order)
+    numbered = number_rows(blocked, [key], order, F.col("_rblk"), "_n")
+    return numbered.withColumn(name, (F.col("_n") - 1).cast("long")).drop("_rblk", "_n")
 
 
 def pf_sketches(ops: DataFrame, lg_k: int = 14) -> DataFrame:

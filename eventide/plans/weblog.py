@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.net import ipv4_to_long
 from eventide.operators.buckets import range_buckets
-from eventide.operators.ordering import number_rows, watermark_before
+from eventide.operators.ordering import number_rows, watermark_before, with_balanced_blocks
 from eventide.operators.windows import sliding_pane_counts, top_n_per_group
 from eventide.sources.tables import read_table
 from eventide.sources.text import parse_access_lines
@@ -84,12 +84,12 @@ def rank_pages(gets: DataFrame, size_s: int = 600, slide_s: int = 5, n: int = 3)
 def order_preserving_ids(df: DataFrame, col: str, parts: int) -> DataFrame:
     """Dense ids 1..n for the distinct values of ``col``, increasing in byte order.
 
-    The distinct values are range-partitioned, so partition numbers increase
-    with the values and serve as the blocks of a blocked row numbering.
+    The distinct values are range-partitioned (and materialised once), so
+    partition numbers increase with the values and serve as the blocks of a
+    blocked row numbering.
     """
-    distinct = df.select(col).distinct().repartitionByRange(parts, col)
-    numbered = number_rows(distinct.withColumn("_part", F.spark_partition_id()), [], [col],
-                           F.col("_part"), f"{col}_id")
+    blocked = with_balanced_blocks(df.select(col).distinct(), [], [col], parts)
+    numbered = number_rows(blocked, [], [col], F.col("_rblk"), f"{col}_id")
     return numbered.select(col, f"{col}_id")
 
 
