@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.operators.ordering import number_rows
+from eventide.session import checkpoint_root
 
 
 def exact_percentiles(df: DataFrame, keys: Sequence[str], value: Column,
@@ -29,8 +30,13 @@ def exact_percentiles(df: DataFrame, keys: Sequence[str], value: Column,
     keys = list(keys)
     vals = df.select(*keys, value.cast("double").alias("_v")).where(F.col("_v").isNotNull())
     cuts = [i / ranges for i in range(1, ranges)]
+    # The cut points are approximate and could come out slightly different if
+    # recomputed, while every row must see the same cuts in both passes of the
+    # numbering; the small per-group table is therefore materialised once.
+    checkpoint_root(df.sparkSession)
     splits = vals.groupBy(*keys).agg(
-        F.percentile_approx("_v", cuts, 1000).alias("_splits"), F.count(F.lit(1)).alias("_n"))
+        F.percentile_approx("_v", cuts, 1000).alias("_splits"),
+        F.count(F.lit(1)).alias("_n")).checkpoint(eager=True)
     tagged = vals.join(splits, keys).withColumn(
         "_blk", F.size(F.filter("_splits", lambda s: s <= F.col("_v"))).cast("long"))
     numbered = number_rows(tagged.drop("_splits"), keys, ["_v"], F.col("_blk"), "_rank")
