@@ -7,15 +7,13 @@ takes the tables and returns a new one.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from eventide.functions.strings import decimal_long
 from eventide.operators.ordering import block_by, number_rows, running
 from eventide.operators.logs import replay_from
+from eventide.operators.packing import greedy_batches
 from eventide.operators.quantiles import exact_percentiles
 from eventide.session import work_dir
 from eventide.sources.tables import read_table
@@ -392,28 +390,6 @@ SELECT queue_id, queue_offset, msg_id, store_ts FROM m JOIN s USING (queue_id)
 WHERE queue_offset >= st
 """
 
-BATCH_SCHEMA = T.StructType([
-    T.StructField("msg_id", T.StringType()), T.StructField("topic", T.StringType()),
-    T.StructField("queue_id", T.IntegerType()), T.StructField("batch_no", T.IntegerType()),
-    T.StructField("size", T.LongType())])
-
-
-def _greedy_batches(limit: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("queue_offset")
-        sizes = pdf["size"].to_numpy()
-        out = np.empty(len(sizes), dtype=np.int32)
-        batch, fill = 1, 0
-        for i, s in enumerate(sizes):
-            if fill and fill + s > limit:
-                batch, fill = batch + 1, 0
-            out[i] = batch
-            fill += s
-        return pd.DataFrame({"msg_id": pdf["msg_id"], "topic": pdf["topic"],
-                             "queue_id": pdf["queue_id"], "batch_no": out, "size": sizes})
-    return run
-
-
 def message_size(topic: F.Column, body: F.Column, props: F.Column) -> F.Column:
     """Bytes of topic, body and every property key and value, plus 20 bytes of overhead."""
     prop_bytes = F.aggregate(
@@ -427,11 +403,13 @@ def message_size(topic: F.Column, body: F.Column, props: F.Column) -> F.Column:
 def size_batches(spark: SparkSession, data_dir: str, limit: int = 4 * 1024 * 1024) -> DataFrame:
     """Greedy in-order send batches of at most 4 MiB per queue; oversize records go alone.
 
-    Greedy packing is inherently sequential within a queue (a running sum is
-    not equivalent), so each queue runs through a small pandas loop; queues
-    are the unit of parallelism.
+    Greedy packing is sequential within a queue (a running sum is not
+    equivalent); it runs block by block with a small per-queue fold between
+    two passes, so a long queue is spread over many tasks.
     """
     recs = _data_records(spark, data_dir).select(
         "msg_id", "topic", "queue_id", "queue_offset",
         message_size(F.col("topic"), F.col("body"), F.col("props")).alias("size"))
-    return recs.groupBy("topic", "queue_id").applyInPandas(_greedy_batches(limit), BATCH_SCHEMA)
+    batches = greedy_batches(recs, ["topic", "queue_id"], "queue_offset", "size", limit,
+                             ["msg_id", "topic", "queue_id", "size"])
+    return batches.select("msg_id", "topic", "queue_id", "batch_no", "size")

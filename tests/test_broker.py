@@ -49,6 +49,16 @@ def test_due_messages(spark, sf_dir):
     assert_same_rows(got, want, key_len=1)
 
 
+def _greedy(sizes, limit):
+    out, batch, fill = [], 1, 0
+    for s in sizes:
+        if fill and fill + s > limit:
+            batch, fill = batch + 1, 0
+        out.append(batch)
+        fill += s
+    return out
+
+
 def test_size_batches_respect_limit_and_greedy(spark, sf_dir):
     got = b.size_batches(spark, sf_dir).collect()
     per = {}
@@ -56,11 +66,37 @@ def test_size_batches_respect_limit_and_greedy(spark, sf_dir):
         per.setdefault((r.topic, r.queue_id, r.batch_no), []).append(r.size)
     for sizes in per.values():
         assert sum(sizes) <= 4 * 1024 * 1024 or len(sizes) == 1
-    small = b._greedy_batches(10)
-    import pandas as pd
-    pdf = pd.DataFrame({"msg_id": list("abcde"), "topic": "t", "queue_id": 0,
-                        "queue_offset": [0, 1, 2, 3, 4], "size": [4, 5, 30, 2, 9]})
-    assert small(pdf)["batch_no"].tolist() == [1, 1, 2, 3, 4]
+    offsets = {r.msg_id: r.queue_offset for r in
+               spark.read.parquet(f"{sf_dir}/messages.parquet").collect()}
+    queues = {}
+    for r in got:
+        queues.setdefault((r.topic, r.queue_id), []).append((offsets[r.msg_id], r.size, r.batch_no))
+    for rows in queues.values():
+        rows.sort()
+        assert [x[2] for x in rows] == _greedy([x[1] for x in rows], 4 * 1024 * 1024)
+
+
+def test_blocked_greedy_packing_matches_sequential(spark):
+    import random
+
+    from eventide.operators.packing import greedy_batches
+    rng = random.Random(7)
+    rows = []
+    for q in range(3):
+        for off in range(400):
+            if rng.random() < 0.1:
+                continue  # gaps in the offsets, as control records leave
+            size = rng.choice([rng.randint(1, 30), rng.randint(1, 30), rng.randint(90, 140)])
+            rows.append(("t", q, off, size, f"m{q}-{off}"))
+    df = spark.createDataFrame(rows, "topic string, queue_id int, off long, size long, id string")
+    for limit, block in [(100, 17), (100, 1000), (45, 5), (1000, 64)]:
+        got = greedy_batches(df, ["topic", "queue_id"], "off", "size", limit, ["id"],
+                             block_records=block)
+        got = {r.id: r.batch_no for r in got.collect()}
+        for q in range(3):
+            mine = sorted((off, size, i) for t, qq, off, size, i in rows if qq == q)
+            want = _greedy([m[1] for m in mine], limit)
+            assert [got[m[2]] for m in mine] == want, (limit, block, q)
 
 
 def test_nested_deliveries_and_undecided(spark, sf_dir):
