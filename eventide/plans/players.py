@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from eventide.operators.buckets import conditional_buckets, histogram, range_buckets, terms_buckets
 from eventide.operators.changes import (apply_changes, conform_documents, drop_redeliveries,
                                         undo_log, versioned_updates)
-from eventide.session import work_dir
+from eventide.session import checkpoint_root, work_dir
 from eventide.sources.sinks import documents_without_nulls, write_sharded
 from eventide.sources.tables import PLAYER_FIELDS, read_table
 
@@ -54,8 +54,11 @@ def rejected_player_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _effective_feed(changes: DataFrame) -> DataFrame:
+    """Accepted, de-duplicated changes, checkpointed: the feed is read by several
+    aggregations and joins, and parsing every document once is the costly part."""
+    checkpoint_root(changes.sparkSession)
     accepted, _ = conform_changes(drop_redeliveries(changes, "lsn"))
-    return accepted
+    return accepted.checkpoint(eager=True)
 
 
 def upsert_players(players: DataFrame, changes: DataFrame) -> DataFrame:
