@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventide.functions.time import utc_instant
 from eventide.operators.ordering import number_rows
 
 STRATEGIES = ("earliest", "latest", "offset", "shift", "time", "duration")
@@ -46,7 +47,7 @@ def replay_from(log: DataFrame, strategy: str, arg=None, partition: Sequence[str
             "_start", F.col("committed_offset") + F.lit(arg))
     else:
         if strategy == "time":
-            since = F.to_timestamp(F.lit(arg))
+            since = utc_instant(arg)
             cut = log
         else:
             newest = log.agg(F.max(ts).alias("_newest"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.strings import decimal_long
+from eventide.functions.time import utc_instant
 from eventide.operators.ordering import block_by, number_rows, running
 from eventide.operators.logs import replay_from
 from eventide.operators.packing import greedy_batches
@@ -345,7 +346,7 @@ def due_messages(spark: SparkSession, data_dir: str,
     recs = _data_records(spark, data_dir).where(F.map_contains_key("props", F.lit("DELAY")))
     due = F.timestamp_micros(F.unix_micros("store_ts") + delay.cast("long") * 1000000)
     return (recs.select("msg_id", "topic", level.cast("int").alias("level"), due.alias("due_ts"))
-            .where(F.col("due_ts") <= F.to_timestamp(F.lit(as_of))))
+            .where(F.col("due_ts") <= utc_instant(as_of)))
 
 
 def expire_messages(spark: SparkSession, data_dir: str, as_of: str = "2026-03-09 00:00:00",
@@ -357,7 +358,7 @@ def expire_messages(spark: SparkSession, data_dir: str, as_of: str = "2026-03-09
         (-F.col("queue_offset")).alias("_back"))
     summed = running(m, ["topic", "queue_id"], ["_back"], block_by("_back", 1 << 20),
                      [("_bytes", "sum", F.col("_size"))])
-    as_of_us = F.unix_micros(F.to_timestamp(F.lit(as_of)))
+    as_of_us = F.unix_micros(utc_instant(as_of))
     retention_us = F.lit(retention_s).cast("long") * 1000000
     age_ok = F.unix_micros("store_ts") > as_of_us - retention_us
     ttl = F.floor((F.unix_micros("store_ts") + retention_us - as_of_us) / 1000000).cast("long")

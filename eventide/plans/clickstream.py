@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.functions.time import utc_instant
 from eventide.operators.ordering import running
 from eventide.operators.windows import sliding_pane_counts, top_n_per_group
 from eventide.session import work_dir
@@ -180,7 +181,7 @@ def item_views_merged(spark: SparkSession, data_dir: str,
     a checkpoint. Serving re-aggregates both, which equals a full recount.
     """
     root = work_dir(spark, "item_views")
-    cutoff_s = F.unix_timestamp(F.lit(cutoff))
+    cutoff_s = F.unix_seconds(utc_instant(cutoff))
     behavior = read_table(spark, data_dir, "user_behavior")
     hourly_item_views(behavior.where(F.col("ts") < cutoff_s)).write.parquet(f"{root}/batch")
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from eventide.operators.buckets import conditional_buckets, histogram, range_buckets, terms_buckets
 from eventide.operators.changes import (apply_changes, conform_documents, drop_redeliveries,
                                         undo_log, versioned_updates)
+from eventide.functions.time import utc_epoch_ms, utc_instant
 from eventide.session import checkpoint_root, work_dir
 from eventide.sources.sinks import documents_without_nulls, write_sharded
 from eventide.sources.tables import PLAYER_FIELDS, read_table
@@ -87,7 +88,7 @@ UNTIL = "2026-03-05 12:00:00"
 def rebuild_until(players: DataFrame, changes: DataFrame, until: str,
                   skip_txns: DataFrame) -> DataFrame:
     """The table as of ``until`` from the snapshot and the feed, leaving out ``skip_txns``."""
-    kept = (changes.where(F.col("commit_ts") <= F.to_timestamp(F.lit(until)))
+    kept = (changes.where(F.col("commit_ts") <= utc_instant(until))
             .join(skip_txns, "txn_id", "left_anti"))
     return upsert_players(players, kept)
 
@@ -290,9 +291,9 @@ BIRTH_RANGES = [("*-1990-01-01", None, "1990-01-01"),
 
 def player_birth_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Players per (overlapping) birth-date range with formatted keys."""
-    born = F.timestamp_millis("birth_day")
-    ranges = [(k, None if a is None else F.to_timestamp(F.lit(a)),
-               None if b is None else F.to_timestamp(F.lit(b))) for k, a, b in BIRTH_RANGES]
+    born = F.col("birth_day")
+    ranges = [(k, None if a is None else F.lit(utc_epoch_ms(a)),
+               None if b is None else F.lit(utc_epoch_ms(b))) for k, a, b in BIRTH_RANGES]
     preds = []
     for key, lo, hi in ranges:
         cond = born.isNotNull()

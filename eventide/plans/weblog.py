@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.net import ipv4_to_long
+from eventide.functions.time import utc_day
 from eventide.operators.buckets import range_buckets
 from eventide.operators.ordering import number_rows, watermark_before, with_balanced_blocks
 from eventide.operators.windows import sliding_pane_counts, top_n_per_group
@@ -165,7 +166,7 @@ def bloom_screen(requests: DataFrame, day: Column, key: str, error_rate: float =
 def url_bloom_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and URL: surely new, or maybe requested on an earlier day."""
     parsed = parse_access_log(spark, data_dir)
-    screened = bloom_screen(parsed, F.to_date("ts"), "url")
+    screened = bloom_screen(parsed, utc_day(F.col("ts")), "url")
     return screened.select("day", "url", "maybe_seen")
 
 

@@ -46,7 +46,10 @@ def parse_access_lines(lines: DataFrame, line_col: str = "line") -> tuple[DataFr
     pieces and a valid time. Returns ``(parsed, quarantine)``.
     """
     pieces = F.split(F.col(line_col), " ", -1)
-    ts = F.try_to_timestamp(F.get(pieces, 3), F.lit(ACCESS_TIME_PATTERN))
+    # The log time carries no zone of its own; an explicit +0000 makes it UTC
+    # whatever the session time zone is.
+    ts = F.try_to_timestamp(F.concat(F.get(pieces, 3), F.lit("+0000")),
+                            F.lit(ACCESS_TIME_PATTERN + "Z"))
     tagged = lines.withColumn("_p", pieces).withColumn(
         "_ts", F.when(F.size("_p") >= 7, ts))
     parsed = tagged.where(F.col("_ts").isNotNull()).select(

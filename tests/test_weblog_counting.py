@@ -122,3 +122,16 @@ def test_stream_word_count_survives_restart(spark, sf_dir, tmp_path):
     resumed = counting.stream_word_count_into(spark, stream(), root)
     assert_same_rows(rows_of_spark(resumed), rows_of_spark(counting.word_count(spark, sf_dir)),
                      key_len=1)
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, sf_dir):
+    from eventide.plans import players
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    jobs = [weblog.parse_access_log, weblog.url_bloom_screen, players.player_birth_ranges]
+    try:
+        base = [sorted(str(tuple(r)) for r in job(spark, sf_dir).collect()) for job in jobs]
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        other = [sorted(str(tuple(r)) for r in job(spark, sf_dir).collect()) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert base == other
