@@ -173,13 +173,15 @@ def _stretches(units: Units, parts: int):
                 continue
             pieces = units.split(text)
             anchor, first, count = anchors(units.codes(pieces), units.window, units.gram)
-            for k in np.flatnonzero(np.isin(first, wanted[ref])).tolist():
-                start, n = int(first[k]), int(count[k])
+            chosen = np.isin(first, wanted[ref])
+            anchor = anchor[chosen]
+            for to, start, n, short in zip((anchor % np.uint64(parts)).tolist(), first[chosen].tolist(),
+                                           count[chosen].tolist(), (anchor >> np.uint64(33)).tolist()):
                 stretch = units.join([pieces[start:start + n + units.window - 1]])
                 holder, place = seen.setdefault(stretch, (doc_id, start))
-                repeated = holder < doc_id or units.inside and place < start
-                rows.append((int(anchor[k] % np.uint64(parts)) if not repeated else ref % parts,
-                             doc_id, ref, start, n, int(anchor[k] >> np.uint64(33)), b"" if repeated else stretch))
+                if holder < doc_id or units.inside and place < start:
+                    to, stretch = ref % parts, b""
+                rows.append((to, doc_id, ref, start, n, short, stretch))
         bucket, *columns = zip(*rows) if rows else [()] * 7
         stretch = np.array([*columns[-1], None], object)[:-1]
         return _packed(dict(zip(_STRETCHES.names[1:], [*map(np.array, columns[:-1]), stretch])),
