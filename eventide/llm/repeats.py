@@ -2,7 +2,8 @@
 
 A text is a sequence of units (bytes or words), and a passage repeats if some
 window of ``window`` consecutive units does. Which windows are equal is settled
-in four steps, each of which deals its work out by content or by document:
+in four steps, each of which deals its work out by content or by document. Whole
+copies of an earlier document are known beforehand and take no part in them.
 
 1. Every window is represented by its smallest gram hash, its anchor. Equal
    windows have equal anchors, and neighbouring windows mostly share one, so a
@@ -13,13 +14,14 @@ in four steps, each of which deals its work out by content or by document:
    holder in the corpus.
 4. The windows that are not first go back to their documents, which are cut.
 
-Common anchors and stretches are merged inside each task before they travel,
-so a passage that a third of all documents share arrives once per task.
+Documents are handled in parts of bounded size. Common anchors and stretches are
+merged within a part before they travel, so a passage that a third of all
+documents share arrives once per part.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,6 +29,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventide.llm.columns import saved
+
 #: Text bytes that one task holds at a time.
 PART_BYTES = 16 << 20
 
@@ -127,26 +131,23 @@ def _seen_twice(anchor: np.ndarray, ref: np.ndarray, inside: bool) -> np.ndarray
 
 
 def _anchors_seen(units: Units, parts: int):
-    """Step 1, by documents: each anchor once per batch; those shared within the batch are known at once."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [(anchors(units.codes(units.split(text)), units.window, units.gram), ref)
-                     for ref, text in zip(batch.column("ref").to_pylist(),
-                                          batch.column("text").cast(pa.binary()).to_pylist())]
-            if not found:
-                continue
-            anchor = np.concatenate([a for (a, _, _), _ in found])
-            first = np.concatenate([f for (_, f, _), _ in found])
-            ref = np.repeat(np.array([r for _, r in found], np.int64), [len(a) for (a, _, _), _ in found])
-            shared = _seen_twice(anchor, ref, units.inside)
-            open_ = np.flatnonzero(~shared)
-            sure = np.flatnonzero(shared)
-            lead = sure[np.unique(anchor[sure], return_index=True)[1]]
-            entry = np.concatenate([lead, open_, sure])
-            known = np.arange(len(entry)) >= len(lead) + len(open_)
-            bucket = np.where(known, ref[entry] % parts, (anchor[entry] % np.uint64(parts)).astype(np.int64))
-            yield from _packed({"anchor": anchor[entry].view(np.int64), "ref": ref[entry], "first": first[entry],
-                                "known": known.astype(np.int32)}, bucket, "bucket", _SEEN).to_batches()
+    """Step 1, by documents: each anchor once per part; those shared within the part are known at once."""
+    def run(docs: pa.Table, copies: pa.Table) -> pa.Table:
+        copied = set(_lists(copies, "ref").tolist())
+        found = [(anchors(units.codes(units.split(text)), units.window, units.gram), ref)
+                 for doc_id, ref, text in zip(*[docs.column(c).to_pylist() for c in ("id", "ref", "text")])
+                 if doc_id is not None and ref not in copied]
+        anchor = np.concatenate([np.empty(0, np.uint64), *[a for (a, _, _), _ in found]])
+        first = np.concatenate([np.empty(0, np.int64), *[f for (_, f, _), _ in found]])
+        ref = np.repeat(np.array([r for _, r in found], np.int64), [len(a) for (a, _, _), _ in found])
+        shared = _seen_twice(anchor, ref, units.inside)
+        open_, sure = np.flatnonzero(~shared), np.flatnonzero(shared)
+        lead = sure[np.unique(anchor[sure], return_index=True)[1]]
+        entry = np.concatenate([lead, open_, sure])
+        known = np.arange(len(entry)) >= len(lead) + len(open_)
+        bucket = np.where(known, ref[entry] % parts, (anchor[entry] % np.uint64(parts)).astype(np.int64))
+        return _packed({"anchor": anchor[entry].view(np.int64), "ref": ref[entry], "first": first[entry],
+                        "known": known.astype(np.int32)}, bucket, "bucket", _SEEN)
     return run
 
 
@@ -241,7 +242,7 @@ def _repeated(units: Units, parts: int, match: Matcher):
 
 
 def _cut(units: Units):
-    """Step 4: documents without the units that repeated windows cover."""
+    """Step 4: documents without the units that repeated windows cover; a count of 0 stands for a whole copy."""
     span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 
     def run(docs: pa.Table, repeated: pa.Table) -> pa.Table:
@@ -251,7 +252,9 @@ def _cut(units: Units):
             pieces, cuts, left, at = units.split(text), [], [], 0
             found = runs.get(ref, np.empty((0, 3), np.int64))
             for _, start, n in sorted(found[found[:, 0] == doc_id].tolist()) if doc_id is not None else []:
-                end = start + n + units.window - 1
+                end = start + n + units.window - 1 if n else len(pieces)
+                if end - start < units.window:
+                    continue
                 if cuts and start <= cuts[-1][1]:
                     cuts[-1][1] = max(end, cuts[-1][1])
                 else:
@@ -281,11 +284,18 @@ def remove_repeats(docs: DataFrame, units: Units, match: Matcher, doc_id: str =
     total = docs.agg(F.sum(F.octet_length(whole))).first()[0] or 0
     parts = total // PART_BYTES + 1
     rows = docs.select(F.col(doc_id).cast("long").alias("id"), F.xxhash64(doc_id, whole).alias("ref"),
-                       whole.cast("binary").alias("text"))
-    dealt = rows.withColumn("part", F.pmod("ref", F.lit(parts)).cast("int")).groupBy("part")
-    shared = (rows.filter("id is not null").mapInArrow(_anchors_seen(units, parts), _ddl(_SEEN))
+                       whole.cast("binary").alias("text")).withColumn("part", F.pmod("ref", F.lit(parts)).cast("int"))
+    slim = saved(rows.filter("id is not null").select(
+        "id", "ref", "part", F.struct(F.xxhash64("text").alias("a"), F.crc32("text").alias("b")).alias("same")))
+    firsts = slim.groupBy("same").agg(F.min("id").alias("first_id"), F.count("*").alias("n")).filter("n > 1")
+    copies = slim.join(firsts, "same").filter("id > first_id").select(
+        "part", F.array("id").alias("id"), F.array("ref").alias("ref"),
+        *[F.array(F.lit(0)).alias(c) for c in ("first", "count")])
+
+    dealt = rows.groupBy("part")
+    shared = (dealt.cogroup(copies.groupBy("part")).applyInArrow(_anchors_seen(units, parts), _ddl(_SEEN))
               .groupBy("bucket").applyInArrow(_anchors_shared(parts), _ddl(_SHARED)))
     repeated = (dealt.cogroup(shared.groupBy("part")).applyInArrow(_stretches(units, parts), _ddl(_STRETCHES))
                 .groupBy("bucket").applyInArrow(_repeated(units, parts, match), _ddl(_REPEATED)))
-    return dealt.cogroup(repeated.groupBy("part")).applyInArrow(
+    return dealt.cogroup(repeated.union(copies).groupBy("part")).applyInArrow(
         _cut(units), "doc_id long, n_units long, removed array<struct<start: long, end: long>>, kept binary")
