@@ -26,13 +26,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.llm.columns import saved
 
 #: Text bytes that one task holds at a time.
-PART_BYTES = 16 << 20
+PART_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -110,6 +111,8 @@ _SHARED = pa.schema([("part", pa.int32()), ("ref", pa.list_(pa.int64())), ("firs
 _STRETCHES = pa.schema([("bucket", pa.int32()), ("id", pa.list_(pa.int64())), ("ref", pa.list_(pa.int64())),
                         ("first", pa.list_(pa.int32())), ("count", pa.list_(pa.int32())),
                         ("anchor", pa.list_(pa.int32())), ("stretch", pa.list_(pa.binary()))])
+#: As they travel: the stretches of a row are one compressed value.
+_SENT = pa.schema([*list(_STRETCHES)[:-1], ("length", pa.list_(pa.int32())), ("stretches", pa.binary())])
 _REPEATED = pa.schema([("part", pa.int32()), ("id", pa.list_(pa.int64())), ("ref", pa.list_(pa.int64())),
                        ("first", pa.list_(pa.int32())), ("count", pa.list_(pa.int32()))])
 
@@ -162,6 +165,23 @@ def _anchors_shared(parts: int):
     return run
 
 
+def _compressed(table: pa.Table) -> pa.Table:
+    lists = table.column("stretch").combine_chunks()
+    length = pa.ListArray.from_arrays(lists.offsets, pc.binary_length(lists.values))
+    joined = [pa.compress(b"".join(row), "zstd", asbytes=True) for row in lists.to_pylist()]
+    return table.drop_columns("stretch").append_column("length", length).append_column(
+        "stretches", pa.array(joined, pa.binary()))
+
+
+def _decompressed(table: pa.Table) -> pa.Array:
+    """All stretches, one after the other."""
+    sizes = [sum(row) for row in table.column("length").to_pylist()]
+    whole = b"".join(pa.decompress(data, size, "zstd", asbytes=True) if size else b""
+                     for data, size in zip(table.column("stretches").to_pylist(), sizes))
+    offsets = np.concatenate([[0], np.cumsum(_lists(table, "length"))]).astype(np.int64)
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(whole)])
+
+
 def _stretches(units: Units, parts: int):
     """Step 2: the text around shared anchors. A stretch that an earlier document here has needs no further look."""
     def run(docs: pa.Table, shared: pa.Table) -> pa.Table:
@@ -185,8 +205,8 @@ def _stretches(units: Units, parts: int):
                 rows.append((to, doc_id, ref, start, n, short, stretch))
         bucket, *columns = zip(*rows) if rows else [()] * 7
         stretch = np.array([*columns[-1], None], object)[:-1]
-        return _packed(dict(zip(_STRETCHES.names[1:], [*map(np.array, columns[:-1]), stretch])),
-                       np.array(bucket, np.int64), "bucket", _STRETCHES)
+        return _compressed(_packed(dict(zip(_STRETCHES.names[1:], [*map(np.array, columns[:-1]), stretch])),
+                                   np.array(bucket, np.int64), "bucket", _STRETCHES))
     return run
 
 
@@ -212,7 +232,7 @@ def _repeated(units: Units, parts: int, match: Matcher):
     def run(table: pa.Table) -> pa.Table:
         ids, ref, first, count, anchor = (
             _lists(table, n).astype(np.int64) for n in ("id", "ref", "first", "count", "anchor"))
-        codes = table.column("stretch").combine_chunks().flatten().dictionary_encode()
+        codes = _decompressed(table).dictionary_encode()
         text_of, texts = codes.indices.to_numpy(zero_copy_only=False), codes.dictionary.to_pylist()
         # A holder is a number: the document's rank first, then the place within it.
         rank = (np.unique(ids, return_inverse=True)[1] << 32) + (first if units.inside else 0)
@@ -295,7 +315,7 @@ def remove_repeats(docs: DataFrame, units: Units, match: Matcher, doc_id: str =
     dealt = rows.groupBy("part")
     shared = (dealt.cogroup(copies.groupBy("part")).applyInArrow(_anchors_seen(units, parts), _ddl(_SEEN))
               .groupBy("bucket").applyInArrow(_anchors_shared(parts), _ddl(_SHARED)))
-    repeated = (dealt.cogroup(shared.groupBy("part")).applyInArrow(_stretches(units, parts), _ddl(_STRETCHES))
+    repeated = (dealt.cogroup(shared.groupBy("part")).applyInArrow(_stretches(units, parts), _ddl(_SENT))
                 .groupBy("bucket").applyInArrow(_repeated(units, parts, match), _ddl(_REPEATED)))
     return dealt.cogroup(repeated.union(copies).groupBy("part")).applyInArrow(
         _cut(units), "doc_id long, n_units long, removed array<struct<start: long, end: long>>, kept binary")
