@@ -38,19 +38,19 @@ def split_words(col: Column | str, seps: str = " \n") -> Column:
 def plain_long(col: Column | str) -> Column:
     """A string of ASCII digits only that fits in a signed 64-bit integer, else null."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(c.rlike("^[0-9]+$"), c.try_cast("long"))
+    return F.when(c.rlike(r"^[0-9]+\z"), c.try_cast("long"))
 
 
 def decimal_long(col: Column | str) -> Column:
     """An optionally signed decimal integer, else null."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(c.rlike("^[+-]?[0-9]+$"), c.try_cast("long"))
+    return F.when(c.rlike(r"^[+-]?[0-9]+\z"), c.try_cast("long"))
 
 
 def decimal_double(col: Column | str) -> Column:
     """A decimal number such as ``-3``, ``2.5`` or ``1e3``; NaN, infinity and hex are refused."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(c.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"),
+    return F.when(c.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"),
                   c.try_cast("double"))
 
 
@@ -117,5 +117,5 @@ def glob_to_regex(pattern: str) -> str:
         else:
             out.append(_regex_quote(ch))
         i += 1
-    out.append("$")
+    out.append(r"\z")
     return "".join(out)

@@ -27,13 +27,17 @@ def _op_block() -> F.Column:
     return block_by("op_id", OP_BLOCK)
 
 
+#: Microseconds at the start of the year 10000, beyond which timestamps have no date.
+END_OF_TIME = 253_402_300_800_000_000
+
+
 def string_values(ops: DataFrame) -> DataFrame:
     """Final string value per key after SET, SETNX, GETSET, DEL, GET and EXPIRE.
 
     A DEL starts a new *segment* of a key's history. Within a segment the key
     is empty until its first write; SETNX only takes effect as that first
     write, while SET and GETSET always do. An EXPIRE on a key holding a value
-    records ``ts + s`` until the next write or DEL. Returns ``(key, value,
+    records ``ts + s`` until the next write or DEL, or null beyond the year 9999. Returns ``(key, value,
     writes, expire_at)`` for keys holding a value at the end.
     """
     ops = normalise(ops)
@@ -56,10 +60,11 @@ def string_values(ops: DataFrame) -> DataFrame:
     tagged = tagged.withColumn("ew", F.coalesce(effective_write, F.lit(False))).withColumn(
         "ee", F.coalesce(effective_expire, F.lit(False)))
     last_seg = tagged.groupBy("key").agg(F.max("seg").alias("seg"))
+    expiry = F.try_add(F.unix_micros("ts"), F.try_multiply(F.col("secs"), F.lit(1000000)))
     final = (tagged.join(last_seg, ["key", "seg"]).groupBy("key").agg(
         F.max_by("arg", F.when(F.col("ew"), F.col("op_id"))).alias("value"),
         F.max(F.when(F.col("ew"), F.col("op_id"))).alias("_last_write"),
-        F.max_by(F.timestamp_micros(F.unix_micros("ts") + F.col("secs") * 1000000),
+        F.max_by(F.when(expiry < END_OF_TIME, F.timestamp_micros(expiry)),
                  F.when(F.col("ee"), F.col("op_id"))).alias("_exp"),
         F.max(F.when(F.col("ee"), F.col("op_id"))).alias("_last_exp")))
     writes = tagged.groupBy("key").agg(F.count_if("ew").alias("writes"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions.time import utc_instant
-from eventide.operators.ordering import number_rows
+from eventide.operators.ordering import block_by, number_rows, running
 
 STRATEGIES = ("earliest", "latest", "offset", "shift", "time", "duration")
 
@@ -66,15 +66,19 @@ def snowflake_ids(df: DataFrame, ts: str, worker: Column, tie: Sequence[str],
     """64-bit ids of 41 time bits (ms since ``epoch_ms``), 10 worker bits and 12 sequence bits.
 
     The sequence numbers rows of the same millisecond and worker in ``tie``
-    order; more than 4096 of them in one millisecond would overflow, which is
-    reported as a null id rather than a duplicate.
+    order. Beyond 4096 of them the surplus moves on to the next free millisecond,
+    as a generator that has to wait would do.
     """
     ms = (F.unix_micros(F.col(ts)) / 1000).cast("long") - F.lit(epoch_ms)
     tagged = df.withColumn("_ms", ms).withColumn("_worker", F.pmod(worker, F.lit(1024)))
-    numbered = number_rows(tagged, ["_ms", "_worker"], list(tie), F.lit(0), "_seq")
-    seq = F.col("_seq") - 1
-    value = (F.shiftleft(F.col("_ms"), 22) + F.shiftleft(F.col("_worker").cast("long"), 12) + seq)
-    return numbered.withColumn("id", F.when(seq < 4096, value)).drop("_ms", "_worker", "_seq")
+    order, hour = ["_ms", *tie], block_by("_ms", 3_600_000)
+    numbered = number_rows(tagged, ["_worker"], order, hour, "_n")
+    # A row's slot is its own millisecond's first one or the one after the previous row's.
+    led = running(numbered, ["_worker"], order, hour, [("_lead", "max", F.col("_ms") * 4096 - F.col("_n"))])
+    slot = F.col("_lead") + F.col("_n")
+    value = (F.shiftleft(F.shiftright(slot, 12), 22) + F.shiftleft(F.col("_worker").cast("long"), 12)
+             + slot.bitwiseAND(4095))
+    return led.withColumn("id", value).drop("_ms", "_worker", "_n", "_lead")
 
 
 def snapshot_as_of(history: DataFrame, key: Sequence[str], version: str, as_of,

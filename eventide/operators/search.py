@@ -25,8 +25,12 @@ B = 0.75
 
 
 def analyze(text: Column) -> Column:
-    """Tokens of a text: lower-cased, letters and digits, each Han character alone; null gives []."""
-    return F.coalesce(F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), 0),
+    """Tokens of a text: lower-cased, letters and digits, each Han character alone; null gives [].
+
+    Every character is lower-cased by itself; ``lower`` would split a dotted
+    capital I in two and choose a sigma by its place in the word.
+    """
+    return F.coalesce(F.regexp_extract_all(F.lower(F.translate(text, "\u0130\u03a3", "i\u03c3")), F.lit(TOKEN_PATTERN), 0),
                       F.array().cast("array<string>"))
 
 

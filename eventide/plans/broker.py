@@ -293,7 +293,7 @@ def ordered_order_steps(spark: SparkSession, data_dir: str, queues: int = 8) ->
                            "_n")
     out = numbered.select("queue", (F.col("_n") - 1).alias("pos"), "msg_id", "msg_key", "tag",
                           "born_ts")
-    return out.repartition(queues, "queue").sortWithinPartitions("queue", "pos")
+    return out.repartitionById(queues, "queue").sortWithinPartitions("queue", "pos")
 
 
 ORDERED_ORDER_STEPS_DUCKDB = r"""
@@ -339,7 +339,9 @@ DELAY_LEVELS_S = [1, 5, 10, 30, 60, 120, 180, 240, 300, 360, 420, 480, 540, 600,
 def due_messages(spark: SparkSession, data_dir: str,
                  as_of: str = "2026-03-05 00:00:00") -> DataFrame:
     """Delayed messages whose delivery time has come by ``as_of``."""
-    raw = decimal_long(F.col("props").getItem("DELAY"))
+    text = F.col("props").getItem("DELAY")
+    too_long = text.rlike(r"^\+?[0-9]+\z") & text.try_cast("long").isNull()
+    raw = F.when(too_long, F.lit(18)).otherwise(decimal_long(text))
     level = F.when(raw.isNull() | (raw <= 0), F.lit(0)).otherwise(F.least(raw, F.lit(18)))
     delays = F.array(*[F.lit(s) for s in DELAY_LEVELS_S])
     delay = F.when(level == 0, F.lit(0)).otherwise(F.element_at(delays, level.cast("int")))

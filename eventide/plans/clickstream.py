@@ -186,6 +186,7 @@ def item_views_merged(spark: SparkSession, data_dir: str,
     hourly_item_views(behavior.where(F.col("ts") < cutoff_s)).write.parquet(f"{root}/batch")
 
     live = stream_table(spark, data_dir, "user_behavior").where(F.col("ts") >= cutoff_s)
-    run_update_query(hourly_item_views(live), f"{root}/realtime", f"{root}/checkpoint")
-    realtime = latest_per_key(spark, f"{root}/realtime", ["hour", "item_id"], ["cnt"])
+    counted = hourly_item_views(live)
+    run_update_query(counted, f"{root}/realtime", f"{root}/checkpoint")
+    realtime = latest_per_key(spark, f"{root}/realtime", ["hour", "item_id"], ["cnt"], counted)
     return merge_item_views(spark.read.parquet(f"{root}/batch"), realtime)

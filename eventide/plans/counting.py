@@ -77,7 +77,7 @@ def stream_word_count_into(spark: SparkSession, source: DataFrame, root: str) ->
     """
     counts = count_words(source, "body")
     run_update_query(counts, f"{root}/counts", f"{root}/checkpoint")
-    return latest_per_key(spark, f"{root}/counts", ["word"], ["cnt"])
+    return latest_per_key(spark, f"{root}/counts", ["word"], ["cnt"], counts)
 
 
 def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -373,6 +373,9 @@ def team_bucket_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     means = (_players(spark, data_dir).where(F.col("team_name_en").isNotNull())
              .groupBy("team_name_en").agg(F.avg("height_value").alias("m"))
              .where(F.col("m").isNotNull()))
+    # Means are compared with their extremes below, so both must come from one computation.
+    checkpoint_root(spark)
+    means = means.checkpoint()
     s = means.agg(F.max("m").alias("max_value"), F.min("m").alias("min_value"),
                   F.avg("m").alias("avg_value"), F.sum("m").alias("sum_value"),
                   F.count(F.lit(1)).alias("buckets")).withColumn("_one", F.lit(1))

@@ -279,7 +279,7 @@ def keyword_filters(spark: SparkSession, data_dir: str) -> DataFrame:
         ("views_range", (F.col("views") >= 100) & (F.col("views") < 1000)),
         ("published_2025", F.col("published").between(F.lit("2025-01-01").cast("date"),
                                                         F.lit("2025-12-31").cast("date"))),
-        ("tag_regexp", F.exists(tags, lambda t: t.rlike("^(?:py.*|go)$"))),
+        ("tag_regexp", F.exists(tags, lambda t: t.rlike(r"^(?:py.*|go)\z"))),
     ]
     names = F.filter(F.array(*[F.when(F.coalesce(c, F.lit(False)), F.lit(n)) for n, c in filters]),
                      lambda x: x.isNotNull())

@@ -7,8 +7,6 @@ column pruning / filter pushdown work against known types.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -75,7 +73,7 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return reader.parquet(table_path(base, name))
 
 
-def stream_table(spark: SparkSession, base: str, name: str, files_per_trigger: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, base: str, name: str, files_per_trigger: int = 1000) -> DataFrame:
     """The same table read as a stream of files (file source, declared schema).
 
     A table is either one file ``name.parquet`` in ``base`` or a folder of that
@@ -85,6 +83,8 @@ def stream_table(spark: SparkSession, base: str, name: str, files_per_trigger: i
     reader = (spark.readStream.schema(SCHEMAS[name])
               .option("maxFilesPerTrigger", files_per_trigger))
     path = table_path(base, name)
-    if os.path.isdir(path):
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.getFileStatus(hadoop_path).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)

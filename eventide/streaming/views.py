@@ -15,6 +15,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def upsert_batches_sink(path: str) -> Callable[[DataFrame, int], None]:
@@ -27,9 +28,13 @@ def upsert_batches_sink(path: str) -> Callable[[DataFrame, int], None]:
 
 
 def latest_per_key(spark: SparkSession, path: str, keys: Sequence[str],
-                   values: Sequence[str]) -> DataFrame:
-    """The current table: for each key, its values from the newest batch that touched it."""
-    stored = spark.read.parquet(path)
+                   values: Sequence[str], written: DataFrame) -> DataFrame:
+    """The current table: for each key, its values from the newest batch that touched it.
+
+    ``written`` is the aggregate that fed the table; its schema also holds when no row came.
+    """
+    schema = T.StructType([*written.schema, T.StructField("batch_id", T.LongType())])
+    stored = spark.read.schema(schema).parquet(path)
     newest = F.max_by(F.struct(*values), F.col("batch_id"))
     return (stored.groupBy(*keys).agg(newest.alias("_v"))
             .select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values]))
