@@ -6,7 +6,7 @@ event time ``ts`` in epoch seconds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.time import utc_instant
@@ -190,3 +190,54 @@ def item_views_merged(spark: SparkSession, data_dir: str,
     run_update_query(counted, f"{root}/realtime", f"{root}/checkpoint")
     realtime = latest_per_key(spark, f"{root}/realtime", ["hour", "item_id"], ["cnt"], counted)
     return merge_item_views(spark.read.parquet(f"{root}/batch"), realtime)
+
+
+def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per item the users who viewed it, those who then carted it, and those who then bought it.
+
+    Each step counts from the user's first time in the step before, so repeated
+    rows and the order of arrival change nothing.
+    """
+    behavior = read_table(spark, data_dir, "user_behavior")
+    pair = ["user_id", "item_id"]
+
+    def first_after(kind: str, earlier: DataFrame) -> DataFrame:
+        rows = behavior.where(F.col("behavior") == kind).groupBy(*pair, "ts").agg(F.count("*"))
+        return (rows.join(earlier.withColumnRenamed("at", "_since"), pair).where("ts >= _since")
+                .groupBy(*pair).agg(F.min("ts").alias("at")))
+
+    viewed = behavior.where(F.col("behavior") == "pv").groupBy(*pair).agg(F.min("ts").alias("at"))
+    carted = first_after("cart", viewed)
+    bought = first_after("buy", carted)
+    counts = None
+    for name, step in (("viewers", viewed), ("carted", carted), ("bought", bought)):
+        users = step.groupBy("item_id").agg(F.count("*").alias(name))
+        counts = users if counts is None else counts.join(users, "item_id", "left")
+    return counts.fillna(0)
+
+
+PURCHASE_FUNNEL_DUCKDB = """
+WITH v AS (SELECT user_id, item_id, min(ts) AS t FROM user_behavior WHERE behavior = 'pv' GROUP BY ALL),
+c AS (SELECT v.user_id, v.item_id, min(b.ts) AS t FROM v JOIN user_behavior b
+      ON b.user_id = v.user_id AND b.item_id = v.item_id AND b.behavior = 'cart' AND b.ts >= v.t GROUP BY ALL),
+p AS (SELECT DISTINCT c.user_id, c.item_id FROM c JOIN user_behavior b
+      ON b.user_id = c.user_id AND b.item_id = c.item_id AND b.behavior = 'buy' AND b.ts >= c.t)
+SELECT v.item_id, count(*) AS viewers, count(c.user_id) AS carted, count(p.user_id) AS bought
+FROM v LEFT JOIN c USING (user_id, item_id) LEFT JOIN p USING (user_id, item_id) GROUP BY v.item_id
+"""
+
+
+def recent_items(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Each user's ``n`` latest viewed distinct items, newest first, as (user_id, pos, item_id, viewed_ts)."""
+    views = (read_table(spark, data_dir, "user_behavior").where(F.col("behavior") == "pv")
+             .groupBy("user_id", "item_id").agg(F.max("ts").alias("viewed_ts")))
+    newest = Window.partitionBy("user_id").orderBy(F.desc("viewed_ts"), "item_id")
+    return (views.withColumn("_n", F.row_number().over(newest)).where(F.col("_n") <= n)
+            .select("user_id", (F.col("_n") - 1).alias("pos"), "item_id", "viewed_ts"))
+
+
+RECENT_ITEMS_DUCKDB = """
+WITH v AS (SELECT user_id, item_id, max(ts) AS viewed_ts FROM user_behavior WHERE behavior = 'pv' GROUP BY ALL)
+SELECT user_id, (row_number() OVER w - 1)::INT AS pos, item_id, viewed_ts FROM v
+WINDOW w AS (PARTITION BY user_id ORDER BY viewed_ts DESC, item_id) QUALIFY row_number() OVER w <= 10
+"""

@@ -9,7 +9,9 @@ aggregations with partial aggregation before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.strings import (java_split, java_string_hash, java_string_hash_udf,
@@ -420,3 +422,27 @@ def sensor_document_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading as a JSON document without an id; null temperatures are left out."""
     readings = _readings(spark, data_dir)
     return readings.select("seq", F.to_json(F.struct("name", "ts", "temperature")).alias("source"))
+
+
+def median_of(values: Column) -> Column:
+    """The exact median of an array's non-null numbers, null if there are none."""
+    ordered = F.sort_array(F.filter(values, lambda x: x.isNotNull()))
+    middle = F.transform(F.array(ordered), lambda v: (
+        F.get(v, F.floor((F.size(v) - 1) / 2).cast("int")) + F.get(v, F.floor(F.size(v) / 2).cast("int"))) / 2)
+    return middle[0]
+
+
+def sensor_window_function(spark: SparkSession, data_dir: str, size_s: int = 15,
+                           function: Callable[[Column], Column] = median_of) -> DataFrame:
+    """``function`` over the temperatures of all readings of each sensor and tumbling window."""
+    start = F.floor(F.col("ts") / size_s) * size_s
+    return (read_table(spark, data_dir, "sensor_readings").groupBy("name", start.alias("window_start"))
+            .agg(F.collect_list(F.struct("temperature")).alias("rows"))
+            .select("name", "window_start", F.size("rows").cast("long").alias("readings"),
+                    function(F.col("rows.temperature")).alias("median_temperature")))
+
+
+SENSOR_WINDOW_MEDIANS_DUCKDB = """
+SELECT name, ts // 15 * 15 AS window_start, count(*) AS readings, median(temperature) AS median_temperature
+FROM sensor_readings GROUP BY ALL
+"""
