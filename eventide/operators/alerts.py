@@ -2,7 +2,7 @@
 
 ``rising_alerts`` reproduces a keyed process function with an event-time
 timer: a rise starts a timer (if none runs), a fall cancels it, an equal
-reading does nothing, and a timer that comes due before the next reading
+reading does nothing (and is dropped early), and a timer that comes due before the next reading
 fires. Because a fall always clears the timer, the readings between two falls
 form an independent *segment*: only the segment's own rows and the ts of the
 fall that ends it decide its alerts. Segments are found with blocked running
@@ -87,6 +87,8 @@ def rising_alerts(readings: DataFrame, key: str, ts: str, seq: str, value: str,
             .withColumn("is_fall", F.coalesce("is_fall", F.lit(False)))
             .withColumn("_pos", F.col("_before") + 1)
             .withColumn("_start", F.when(F.col("is_first") | F.col("is_fall"), F.col("_pos"))))
+    # An equal reading changes no timer, so a sensor stuck at one value shrinks to one row.
+    step = step.where(F.col("is_first") | (F.col("temperature") != F.col("_prev.temperature")))
     seg = running(step, ["name"], order, block, [("_seg_before", "max", F.col("_start"))],
                   inclusive=False)
     seg = seg.withColumn("_seg", F.greatest("_seg_before", "_start"))

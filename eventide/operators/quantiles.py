@@ -2,11 +2,10 @@
 
 Exact linear-interpolated percentiles need the values at two ranks of each
 group's sorted order. ``percentile`` keeps a map of every distinct value of a
-group in one aggregation buffer, which a heavy group cannot afford. Here the
-ranks come from the blocked row numbering instead: approximate quantiles
-(mergeable sketches) cut each group into balanced value ranges, rows are
-numbered within (group, range) and offset by the sizes of the lower ranges,
-and only the rows at the wanted ranks are kept.
+group in one aggregation buffer, which a heavy group cannot afford. Here equal
+values are counted first, which combines before the shuffle; the counts are
+summed along the sorted values in blocks of similar size; and each wanted rank
+picks the one value whose run of ranks holds it.
 """
 
 from __future__ import annotations
@@ -16,42 +15,31 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.operators.ordering import number_rows
-from eventide.session import checkpoint_root
+from eventide.operators.ordering import running, with_balanced_blocks
 
 
 def exact_percentiles(df: DataFrame, keys: Sequence[str], value: Column,
-                      ps: Sequence[float], ranges: int = 64) -> DataFrame:
+                      ps: Sequence[float]) -> DataFrame:
     """Percentiles ``ps`` of ``value`` per ``keys``: the value at position (n - 1) * p of the
     ascending values, interpolated linearly between the neighbouring ranks.
 
     Returns ``keys`` plus one column ``p_<i>`` per entry of ``ps`` (in order).
+    Null values are ignored.
     """
     keys = list(keys)
-    vals = df.select(*keys, value.cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    cuts = [i / ranges for i in range(1, ranges)]
-    # The cut points are approximate and could come out slightly different if
-    # recomputed, while every row must see the same cuts in both passes of the
-    # numbering; the small per-group table is therefore materialised once.
-    checkpoint_root(df.sparkSession)
-    splits = vals.groupBy(*keys).agg(
-        F.percentile_approx("_v", cuts, 1000).alias("_splits"),
-        F.count(F.lit(1)).alias("_n")).checkpoint(eager=True)
-    tagged = vals.join(splits, keys).withColumn(
-        "_blk", F.size(F.filter("_splits", lambda s: s <= F.col("_v"))).cast("long"))
-    numbered = number_rows(tagged.drop("_splits"), keys, ["_v"], F.col("_blk"), "_rank")
-    wanted = splits.select(*keys, "_n", F.posexplode(F.array(*[F.lit(float(p)) for p in ps]))
-                           .alias("_i", "_p"))
-    wanted = (wanted.withColumn("_pos", (F.col("_n") - 1) * F.col("_p"))
-              .withColumn("_lo", F.floor("_pos").cast("long") + 1)
-              .withColumn("_hi", F.ceil("_pos").cast("long") + 1)
-              .withColumn("_frac", F.col("_pos") - F.floor("_pos")))
-    needed = wanted.select(*keys, F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("_rank"))
-    at_ranks = numbered.join(needed.distinct(), [*keys, "_rank"]).select(*keys, "_rank", "_v")
-    lo = at_ranks.select(*keys, F.col("_rank").alias("_lo"), F.col("_v").alias("_vlo"))
-    hi = at_ranks.select(*keys, F.col("_rank").alias("_hi"), F.col("_v").alias("_vhi"))
-    interp = (wanted.join(lo, [*keys, "_lo"]).join(hi, [*keys, "_hi"])
-              .select(*keys, "_i", (F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo")))
-                      .alias("_q")))
-    return interp.groupBy(*keys).agg(*[
-        F.max(F.when(F.col("_i") == i, F.col("_q"))).alias(f"p_{i}") for i in range(len(ps))])
+    counts = (df.select(*keys, value.cast("double").alias("_v")).where(F.col("_v").isNotNull())
+              .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")))
+    blocks = with_balanced_blocks(counts, keys, ["_v"])
+    ranked = running(blocks, keys, ["_v"], F.col("_rblk"), [("_upto", "sum", F.col("_c"))])
+    sizes = blocks.groupBy(*keys).agg(F.sum("_c").alias("_n"))
+
+    def at_rank(rank: Column) -> Column:
+        """The value that holds the 0-based ``rank``."""
+        return F.max(F.when((rank < F.col("_upto")) & (rank >= F.col("_upto") - F.col("_c")), F.col("_v")))
+
+    def percentile(p: float) -> Column:
+        place = (F.col("_n") - 1) * F.lit(float(p))
+        low, high = at_rank(F.floor(place)), at_rank(F.ceil(place))
+        return low + F.max(place - F.floor(place)) * (high - low)
+
+    return ranked.join(sizes, keys).groupBy(*keys).agg(*[percentile(p).alias(f"p_{i}") for i, p in enumerate(ps)])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.strings import decimal_long
 from eventide.functions.time import utc_instant
-from eventide.operators.ordering import block_by, number_rows, running
+from eventide.operators.ordering import block_by, number_rows, running, with_balanced_blocks
 from eventide.operators.logs import replay_from
 from eventide.operators.packing import greedy_batches
 from eventide.operators.quantiles import exact_percentiles
@@ -35,10 +35,6 @@ def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return d.drop("delivery_id").distinct()
 
 
-def _hour_block(ts_col: str) -> F.Column:
-    return F.floor(F.unix_seconds(F.col(ts_col)) / 3600).cast("long")
-
-
 # --- consumers and deliveries -----------------------------------------------------------
 
 def classify_deliveries(deliveries: DataFrame, max_retries: int = 16) -> DataFrame:
@@ -180,8 +176,9 @@ def message_deliveries_nested(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_seq_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """A unique increasing id per message in store order (store_ts, msg_id), from 1."""
-    m = _messages(spark, data_dir).select("msg_id", "store_ts")
-    numbered = number_rows(m, [], ["store_ts", "msg_id"], _hour_block("store_ts"), "seq_id")
+    order = ["store_ts", "msg_id"]
+    blocks = with_balanced_blocks(_messages(spark, data_dir).select(*order), [], order)
+    numbered = number_rows(blocks, [], order, F.col("_rblk"), "seq_id")
     return numbered.select("msg_id", "seq_id")
 
 
@@ -289,8 +286,9 @@ def ordered_order_steps(spark: SparkSession, data_dir: str, queues: int = 8) ->
     number = decimal_long(F.regexp_extract("msg_key", r"-([^-]*)$", 1))
     routed = records.withColumn("queue", F.pmod(number, F.lit(queues)).cast("int")).where(
         F.col("queue").isNotNull())
-    numbered = number_rows(routed, ["queue"], ["born_ts", "msg_id"], _hour_block("born_ts"),
-                           "_n")
+    order = ["born_ts", "msg_id"]
+    blocks = with_balanced_blocks(routed.select("queue", *order, "msg_key", "tag"), ["queue"], order)
+    numbered = number_rows(blocks, ["queue"], order, F.col("_rblk"), "_n")
     out = numbered.select("queue", (F.col("_n") - 1).alias("pos"), "msg_id", "msg_key", "tag",
                           "born_ts")
     return out.repartitionById(queues, "queue").sortWithinPartitions("queue", "pos")

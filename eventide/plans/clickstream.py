@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.time import utc_instant
-from eventide.operators.ordering import running
+from eventide.operators.ordering import running, with_balanced_blocks
 from eventide.operators.windows import sliding_pane_counts, top_n_per_group
 from eventide.session import work_dir
 from eventide.sources.tables import read_table, stream_table
@@ -74,15 +74,16 @@ SELECT window_end, item_id, cnt, rank FROM r WHERE rank <= 5
 """
 
 
-def sessionize(behavior: DataFrame, gap_s: int = 1800, block_s: int = 86400) -> DataFrame:
+def sessionize(behavior: DataFrame, gap_s: int = 1800) -> DataFrame:
     """Sessions per user: consecutive events at most ``gap_s`` apart share a session.
 
     A session starts at an event whose previous event of the same user is
     more than ``gap_s`` earlier (or absent). The previous event time comes from
-    a blocked running maximum, so a very active user is spread over day-sized
-    blocks instead of one task.
+    a running maximum over blocks of similar numbers of events, so a very
+    active user is spread over many tasks.
     """
-    ordered = running(behavior, ["user_id"], ["ts"], F.floor(F.col("ts") / block_s),
+    blocks = with_balanced_blocks(behavior.select("user_id", "item_id", "behavior", "ts"), ["user_id"], ["ts"])
+    ordered = running(blocks, ["user_id"], ["ts"], F.col("_rblk"),
                       [("_prev_ts", "max", F.col("ts"))], inclusive=False)
     # Rows with equal ts are interchangeable here: the frame excludes the row
     # itself but may include its twins, whose gap is 0 either way.
@@ -90,8 +91,7 @@ def sessionize(behavior: DataFrame, gap_s: int = 1800, block_s: int = 86400) ->
         "_start", F.when(F.col("_prev_ts").isNull() | (F.col("ts") - F.col("_prev_ts") > gap_s),
                          F.col("ts")))
     tagged = running(starts, ["user_id"], [F.col("ts"), F.col("_start").desc_nulls_last()],
-                     F.floor(F.col("ts") / block_s),
-                     [("_session", "max", F.col("_start"))])
+                     F.col("_rblk"), [("_session", "max", F.col("_start"))])
     return (tagged.groupBy("user_id", "_session").agg(
         F.max("ts").alias("_last"), F.count(F.lit(1)).alias("events"),
         F.count(F.when(F.col("behavior") == "pv", 1)).alias("pv"),

@@ -27,8 +27,16 @@ def traffic_totals_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame
 
 
 def traffic_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total upstream, downstream and combined bytes per phone."""
-    return traffic_totals_tables(spark, data_dir)[0]
+    """Total upstream, downstream and combined bytes per phone.
+
+    They are also written as text lines, and the rejected lines as a quarantine table.
+    """
+    root = work_dir(spark, "traffic_totals")
+    totals, rejected = traffic_totals_tables(spark, data_dir)
+    totals = totals.checkpoint()
+    write_traffic_totals(totals, f"{root}/totals")
+    rejected.write.parquet(f"{root}/quarantine")
+    return totals
 
 
 def write_traffic_totals(totals: DataFrame, path: str) -> None:

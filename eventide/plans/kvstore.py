@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from eventide.functions.geo import KM_PER_MILE, geohash, haversine_km
 from eventide.functions.strings import glob_to_regex
 from eventide.operators import keyed
-from eventide.operators.ordering import number_rows, with_balanced_blocks
+from eventide.operators.ordering import block_by, number_rows, with_balanced_blocks
 from eventide.session import work_dir
 from eventide.sources.tables import read_table
 
@@ -243,8 +243,8 @@ def geo_centroid(spark: SparkSession, data_dir: str) -> DataFrame:
 def geo_line(spark: SparkSession, data_dir: str, limit: int = 10000) -> DataFrame:
     """An ordered GeoJSON line per geo key (by op_id), at most ``limit`` points."""
     pos = keyed.geo_positions(_ops(spark, data_dir))
-    first = (pos.withColumn("_n", F.row_number().over(Window.partitionBy("key").orderBy("op_id")))
-             .where(F.col("_n") <= limit))
+    first = number_rows(pos, ["key"], ["op_id", "member"], block_by("op_id", 1 << 20), "_n").where(
+        F.col("_n") <= limit)
     totals = pos.groupBy("key").agg(F.count(F.lit(1)).alias("_total"))
     lines = first.groupBy("key").agg(
         F.sort_array(F.collect_list(F.struct("op_id", "lon", "lat"))).alias("_pts"))

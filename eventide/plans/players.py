@@ -8,6 +8,8 @@ histograms, moments, bucket pipelines).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,8 @@ from eventide.operators.changes import (apply_changes, conform_documents, drop_r
                                         undo_log, versioned_updates)
 from eventide.functions.time import utc_epoch_ms, utc_instant
 from eventide.session import checkpoint_root, work_dir
-from eventide.sources.sinks import documents_without_nulls, write_sharded
+from eventide.sources.sinks import (DocumentWriter, documents_without_nulls, write_documents,
+                                    write_sharded)
 from eventide.sources.tables import PLAYER_FIELDS, read_table
 
 DOC_COLUMNS = [(n, t) for n, t in PLAYER_FIELDS if n not in ("id", "version")]
@@ -43,8 +46,9 @@ def conform_changes(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def conform_player_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted change documents, typed per players column, with the names they give."""
-    accepted, _ = conform_changes(_changes(spark, data_dir))
+    """Accepted change documents, typed per players column; the rejected ones go to a quarantine table."""
+    accepted, rejected = conform_changes(_changes(spark, data_dir))
+    rejected.write.parquet(f"{work_dir(spark, 'player_changes')}/quarantine")
     return accepted.where(F.col("op") != "DELETE").select(
         "lsn", "op", "id", "present", *FIELD_NAMES)
 
@@ -76,10 +80,24 @@ def player_partial_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def player_versioned_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which updates apply under optimistic locking, and the version they produce."""
-    accepted, _ = conform_changes(_changes(spark, data_dir))
-    return versioned_updates(_players(spark, data_dir), accepted).select(
-        "lsn", "id", "applied", "new_version")
+    """Which updates apply under optimistic locking, and the version they produce.
+
+    The players table with those updates is written as a new version beside the outcomes.
+    """
+    return update_versioned(_players(spark, data_dir), _changes(spark, data_dir), work_dir(spark, "players"))
+
+
+def update_versioned(players: DataFrame, changes: DataFrame, root: str) -> DataFrame:
+    """Write ``outcomes`` and the updated ``players`` below ``root``; returns the outcomes."""
+    spark = players.sparkSession
+    checkpoint_root(spark)
+    accepted = conform_changes(changes)[0].checkpoint()
+    versioned_updates(players, accepted).select("lsn", "id", "applied", "new_version").write.parquet(
+        f"{root}/outcomes")
+    outcomes = spark.read.parquet(f"{root}/outcomes")
+    kept = accepted.join(outcomes.where(~F.col("applied")), ["lsn", "id"], "left_anti")
+    apply_changes(players, kept, "id", "lsn", FIELD_NAMES).select(*ALL_COLUMNS).write.parquet(f"{root}/players")
+    return outcomes
 
 
 UNTIL = "2026-03-05 12:00:00"
@@ -126,9 +144,12 @@ def player_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
                 .alias("changes")))
 
 
-def player_index_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One search document per player keyed by id; null fields are left out of the document."""
-    return documents_without_nulls(_players(spark, data_dir), "id")
+def player_index_sync(spark: SparkSession, data_dir: str,
+                      writer_factory: Callable[[], DocumentWriter] | None = None) -> DataFrame:
+    """Index one search document per player, replaced by id; null fields are left out."""
+    documents = documents_without_nulls(_players(spark, data_dir), "id")
+    write_documents(documents, "players", "source", writer_factory, id_col="doc_id")
+    return documents
 
 
 def player_shards(spark: SparkSession, data_dir: str) -> DataFrame:

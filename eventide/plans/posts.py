@@ -47,13 +47,13 @@ def build_index(posts: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
 
 def store_index(spark: SparkSession, index: DataFrame, root: str,
                 partitions: int | None = None) -> DataFrame:
-    """Write the postings range-partitioned and sorted by term, then the side tables.
+    """Write the postings range-partitioned and sorted by term and post, then the side tables.
 
     Field lengths (sum of term frequencies) and document frequencies are
     computed from the stored postings, so the documents are analysed once.
     """
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (index.repartitionByRange(parts, "field", "term")
+    (index.repartitionByRange(parts, "field", "term", "post_id")
      .sortWithinPartitions("field", "term", "post_id").write.mode("overwrite")
      .parquet(f"{root}/postings"))
     stored = spark.read.parquet(f"{root}/postings")

@@ -19,6 +19,8 @@ from eventide.functions.strings import (java_split, java_string_hash, java_strin
 from eventide.operators.alerts import rising_alerts
 from eventide.operators.ordering import block_by, number_rows, running, watermark_before
 from eventide.operators.windows import tumbling_start
+from eventide.session import work_dir
+from eventide.sources.sinks import DocumentWriter, HashWriter, write_documents, write_hash
 from eventide.sources.tables import read_table
 
 SEQ_BLOCK = 1 << 20      # readings per arrival block
@@ -366,9 +368,11 @@ def sensor_name_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_select_filter(spark: SparkSession, data_dir: str,
                          sensor: str = "sensor-hq-0001") -> DataFrame:
-    """Readings of one sensor (name and temperature), null temperatures included."""
-    return (_readings(spark, data_dir).where(F.col("name") == F.lit(sensor))
-            .select("seq", "name", "temperature"))
+    """Readings of one sensor, null temperatures included, selected from a view and written as CSV."""
+    _readings(spark, data_dir).createOrReplaceTempView("sensor_readings")
+    selected = spark.table("sensor_readings").where(F.col("name") == sensor).select("seq", "name", "temperature")
+    write_name_temperature_csv(selected, f"{work_dir(spark, 'sensor_select_filter')}/csv")
+    return selected
 
 
 def sensor_select_filter_sql(spark: SparkSession, data_dir: str,
@@ -411,17 +415,23 @@ WHERE temperature IS NOT NULL GROUP BY name
 """
 
 
-def sensor_hash_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest temperature per sensor as text fields of the hash ``sensor_temp``."""
+def sensor_hash_export(spark: SparkSession, data_dir: str,
+                       writer_factory: Callable[[], HashWriter] | None = None) -> DataFrame:
+    """Store the latest temperature per sensor as text fields of the hash ``sensor_temp``."""
     latest = latest_temperatures(_readings(spark, data_dir))
-    return latest.select(F.lit("sensor_temp").alias("hash"), F.col("name").alias("field"),
-                         shortest_double_text("temperature").alias("value"))
-
-
-def sensor_document_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every reading as a JSON document without an id; null temperatures are left out."""
-    readings = _readings(spark, data_dir)
-    return readings.select("seq", F.to_json(F.struct("name", "ts", "temperature")).alias("source"))
+    fields = latest.select(F.lit("sensor_temp").alias("hash"), F.col("name").alias("field"),
+                           shortest_double_text("temperature").alias("value"))
+    write_hash(fields, "sensor_temp", "field", "value", writer_factory)
+    return fields
+
+
+def sensor_document_export(spark: SparkSession, data_dir: str,
+                           writer_factory: Callable[[], DocumentWriter] | None = None) -> DataFrame:
+    """Append every reading to the index ``sensor`` as a document without an id or null fields."""
+    documents = _readings(spark, data_dir).select(
+        "seq", F.to_json(F.struct("name", "ts", "temperature")).alias("source"))
+    write_documents(documents, "sensor", "source", writer_factory)
+    return documents
 
 
 def median_of(values: Column) -> Column:

@@ -4,7 +4,8 @@ External stores are reached through *injected writers*: a factory called once
 per task returns an object with the store's write method, so the library
 never opens connections itself and tests can pass an in-memory stand-in.
 Writes to keyed stores replace by key, so a retried task or a re-run leaves
-the same store.
+the same store. Without a writer an export is stored as JSON lines in a new
+folder below the session's work folder, from where a store can load it.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.session import work_dir
+
 
 class HashWriter(Protocol):
     def hset(self, name: str, field: str, value: str) -> None: ...
@@ -31,8 +34,12 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = Fal
 
 
 def write_hash(df: DataFrame, name: str, field: str, value: str,
-               writer_factory: Callable[[], HashWriter]) -> None:
+               writer_factory: Callable[[], HashWriter] | None = None) -> None:
     """Store ``field -> value`` pairs in the hash ``name`` through an injected writer."""
+    if writer_factory is None:
+        df.select(field, value).write.json(f"{work_dir(df.sparkSession, 'hashes')}/{name}")
+        return
+
     def push(rows):
         writer = writer_factory()
         for row in rows:
@@ -41,10 +48,13 @@ def write_hash(df: DataFrame, name: str, field: str, value: str,
 
 
 def write_documents(df: DataFrame, index: str, source_col: str,
-                    writer_factory: Callable[[], DocumentWriter],
+                    writer_factory: Callable[[], DocumentWriter] | None = None,
                     id_col: str | None = None) -> None:
     """Send JSON documents to an index: replaced by id when ``id_col`` is given, else appended."""
     cols = [source_col] + ([id_col] if id_col else [])
+    if writer_factory is None:
+        df.select(*cols).write.json(f"{work_dir(df.sparkSession, 'documents')}/{index}")
+        return
 
     def push(rows):
         writer = writer_factory()

@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 from conftest import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
@@ -100,10 +102,18 @@ def test_blocked_greedy_packing_matches_sequential(spark):
 
 
 def test_nested_deliveries_and_undecided(spark, sf_dir):
-    nested = b.message_deliveries_nested(spark, sf_dir).collect()
-    assert any(len(r.deliveries) == 0 for r in nested)
-    for r in nested:
-        keys = [(d.consumer_group, d.attempt, d.delivered_ts) for d in r.deliveries]
-        assert keys == sorted(keys)
-    _, undecided = b.committed_transfers_tables(spark, sf_dir)
-    assert undecided.count() >= 0
+    messages = spark.read.parquet(f"{sf_dir}/messages.parquet").collect()
+    attempts = {}
+    for d in spark.read.parquet(f"{sf_dir}/deliveries.parquet").collect():
+        attempts.setdefault(d.msg_id, []).append((d.consumer_group, d.attempt, d.delivered_ts, d.status))
+    want = {m.msg_id: [(g, a, s, t) for g, a, t, s in sorted(
+        attempts.get(m.msg_id, []), key=lambda x: (*x[:3], x[3] is not None, x[3] or ""))]
+        for m in messages if m.topic == "order_events" and m.control is None}
+    got = {r.msg_id: [tuple(d) for d in r.deliveries] for r in b.message_deliveries_nested(spark, sf_dir).collect()}
+    assert got == want
+    assert any(want.values()) and not all(want.values())
+
+    transfers = [m for m in messages if m.topic == "transfers" and m.txn_id is not None]
+    decided = {m.txn_id for m in transfers if m.control in ("COMMIT", "ABORT")}
+    records = Counter(m.txn_id for m in transfers if m.control is None and m.txn_id not in decided)
+    assert {r.txn_id: r.records for r in b.undecided_transfers(spark, sf_dir).collect()} == records

@@ -1,3 +1,8 @@
+import glob
+import json
+import os
+import re
+
 import pytest
 from conftest import assert_same_rows, duck, rows_of_duck, rows_of_spark
 from pyspark.sql import functions as F
@@ -143,20 +148,46 @@ def test_select_filter_sql_and_csv(spark, sf_dir, tmp_path):
     assert all(line.value.startswith("sensor-hq-0001,") for line in lines)
 
 
+def _java_text(x):
+    """Shortest text of a double with at least one decimal, for values of ordinary size."""
+    return repr(float(x))
+
+
+def _stored(spark, pattern):
+    """Rows of the newest export that matches ``pattern`` below the session's work folder."""
+    from eventide.session import checkpoint_root
+    root = checkpoint_root(spark).removeprefix("file:")
+    newest = max(glob.glob(f"{root}/eventide/{pattern}"), key=os.path.getmtime)
+    return [json.loads(line) for part in glob.glob(f"{newest}/part-*") for line in open(part)]
+
+
 def test_exports(spark, sf_dir):
-    import json
-    docs = s.sensor_document_export(spark, sf_dir).collect()
-    assert all(set(json.loads(d.source)) <= {"name", "ts", "temperature"} for d in docs)
-    h = {r.field: r.value for r in s.sensor_hash_export(spark, sf_dir).collect()}
-    latest = dict(rows_of_duck(duck(sf_dir), s.LATEST_TEMPERATURE_DUCKDB))
-    assert set(h) == set(latest)
-    assert all(float(v) == latest[k] and "." in v for k, v in h.items())
+    rows = spark.read.parquet(f"{sf_dir}/sensor_readings.parquet").collect()
+    docs = {r.seq: json.loads(r.source) for r in s.sensor_document_export(spark, sf_dir).collect()}
+    want = {r.seq: {k: v for k, v in (("name", r.name), ("ts", r.ts), ("temperature", r.temperature))
+                    if v is not None} for r in rows}
+    assert docs == want
+    stored = [json.loads(r["source"]) for r in _stored(spark, "documents/*/sensor")]
+    assert sorted(map(str, stored)) == sorted(map(str, want.values()))
+
+    latest = {}
+    for r in sorted(rows, key=lambda r: r.seq):
+        if r.temperature is not None:
+            latest[r.name] = _java_text(r.temperature)
+    exported = s.sensor_hash_export(spark, sf_dir).collect()
+    assert {(r.hash, r.field, r.value) for r in exported} == {("sensor_temp", k, v) for k, v in latest.items()}
+    assert {r["field"]: r["value"] for r in _stored(spark, "hashes/*/sensor_temp")} == latest
 
 
 def test_topic_relay(spark, sf_dir):
-    got = ss.sensor_topic_relay(spark, sf_dir).collect()
-    assert all(r.name == "sensor-00-0006" for r in got)
-    assert all(r.payload == f"{r.name},{r.temperature!r}" for r in got)
+    want = []
+    for r in spark.read.parquet(f"{sf_dir}/messages.parquet").where("topic = 'sensor_csv'").collect():
+        parts = (r.body or "").split(",")
+        if len(parts) == 3 and parts[0] == "sensor-00-0006" and re.fullmatch(r"[+-]?\d+", parts[1]) and \
+                re.fullmatch(r"[+-]?\d+(\.\d+)?", parts[2]):
+            want.append((r.msg_id, parts[0], float(parts[2]), f"{parts[0]},{_java_text(parts[2])}"))
+    assert want
+    assert_same_rows(rows_of_spark(ss.sensor_topic_relay(spark, sf_dir)), want, key_len=1)
 
 
 def test_window_apply_median_and_partition_map(spark):

@@ -21,12 +21,12 @@ def test_service_job_matches_reference_sql(spark, sf_dir, fn, sql, key_len):
                      key_len=key_len)
 
 
-def test_exact_percentiles_with_ties_and_few_ranges(spark):
+def test_exact_percentiles_with_ties(spark):
     import numpy as np
     vals = [1, 1, 1, 2, 5, 5, 9, 100, 100, 3000] * 7 + [42]
     df = spark.createDataFrame([("k", v) for v in vals], "k string, v long")
     ps = [0.0, 0.01, 0.33, 0.5, 0.99, 1.0]
-    got = exact_percentiles(df, ["k"], F.col("v"), ps, ranges=4).first()
+    got = exact_percentiles(df, ["k"], F.col("v"), ps).first()
     for i, p in enumerate(ps):
         assert abs(got[f"p_{i}"] - np.percentile(vals, p * 100)) < 1e-9
 

@@ -48,3 +48,19 @@ def test_hot_items_stream_equals_batch_for_closed_windows(spark, small_dir, tmp_
     got = rows_of_spark(spark.read.parquet(str(tmp_path / "out")).drop("batch_id"))
     want = rows_of_spark(clickstream.hot_items(spark, small_dir))
     assert_same_rows(got, want, key_len=2)
+
+
+def test_high_low_routing_survives_restart(spark, sf_dir, tmp_path):
+    from eventide.plans.sensor_streams import high_low_split, route_stream
+    table = pq.read_table(f"{sf_dir}/sensor_readings.parquet")
+    src, cut = tmp_path / "src", table.num_rows // 3
+    os.makedirs(src)
+    paths = [str(tmp_path / name) for name in ("high", "low", "ckpt")]
+    for part, rows in enumerate([table.slice(0, cut), table.slice(cut)]):
+        pq.write_table(rows, src / f"part-{part}.parquet")
+        route_stream(spark.readStream.schema(SCHEMAS["sensor_readings"]).parquet(str(src)), *paths)
+    want = high_low_split(spark, sf_dir)
+    for stream, path in zip(("high", "low"), paths):
+        expected = rows_of_spark(want.where(f"stream = '{stream}'").select("seq"))
+        assert expected
+        assert_same_rows(rows_of_spark(spark.read.parquet(path).select("seq")), expected)
