@@ -96,7 +96,7 @@ def test_conformance_matches_python_check(spark, sf_dir):
     assert rejected
 
 
-def test_versioned_updates_match_replay(spark, sf_dir):
+def test_versioned_updates_match_replay(spark, sf_dir, tmp_path):
     snap = {r.id: r.version for r in spark.read.parquet(f"{sf_dir}/players.parquet").collect()}
     rows = sorted(spark.read.parquet(f"{sf_dir}/player_changes.parquet").collect(),
                   key=lambda r: r.lsn)
@@ -113,8 +113,11 @@ def test_versioned_updates_match_replay(spark, sf_dir):
             if ok:
                 snap[r.id] = r.base_version + 1
             want.append((r.lsn, r.id, ok, snap[r.id] if ok else None))
-    got = rows_of_spark(pl.player_versioned_updates(spark, sf_dir))
+    players, changes = (spark.read.parquet(f"{sf_dir}/{t}.parquet") for t in ("players", "player_changes"))
+    got = rows_of_spark(pl.update_versioned(players, changes, str(tmp_path)))
     assert_same_rows(got, want, key_len=1)
+    written = spark.read.parquet(str(tmp_path / "players"))
+    assert {r.id: r.version for r in written.collect()} == snap
 
 
 def test_undo_log_restores_snapshot(spark, sf_dir):
