@@ -8,22 +8,29 @@ across micro-batches and across a stop and restart of the query.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 ALERT_SCHEMA = "seq long, name string, prev_temperature double, temperature double"
 STATE_SCHEMA = "last_seq long, last_temperature double"
+READING_SCHEMA = "seq long, name string, temperature double"
+#: Readings in one micro-batch; one task may get all of them if they are of one sensor.
+BATCH_READINGS = 1 << 20
 
 
 def _jumps(threshold: float):
     def update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         batch = pd.concat(list(chunks)).sort_values("seq")
         last_seq, last = state.get if state.exists else (None, None)
+        if last_seq is not None and batch["seq"].iloc[0] < last_seq:
+            raise ValueError(f"reading {batch['seq'].iloc[0]} of {key[0]} arrived after reading {last_seq}")
         out = []
         for seq, temp in zip(batch["seq"], batch["temperature"]):
-            if pd.isna(temp) or (last_seq is not None and seq <= last_seq):
+            if pd.isna(temp):
                 continue
             if last is not None and round(abs(temp - last), 1) >= threshold:
                 out.append((int(seq), key[0], float(last), float(temp)))
@@ -35,7 +42,11 @@ def _jumps(threshold: float):
 
 
 def jump_alerts_stream(readings: DataFrame, threshold: float = 10.0) -> DataFrame:
-    """Streaming jump alerts; input must arrive in ``seq`` order across micro-batches."""
+    """Streaming jump alerts; input must arrive in ``seq`` order across micro-batches.
+
+    A late reading fails the query, as alerts already given could be wrong.
+    :func:`jump_alerts_in_order` brings a table into that order.
+    """
     return (readings.where("temperature IS NOT NULL")
             .groupBy("name")
             .applyInPandasWithState(_jumps(threshold), ALERT_SCHEMA, STATE_SCHEMA, "append",
@@ -47,3 +58,24 @@ def run_to_files(stream: DataFrame, path: str, checkpoint: str) -> None:
     (stream.writeStream.format("parquet").option("path", path)
      .option("checkpointLocation", checkpoint).outputMode("append")
      .trigger(availableNow=True).start().awaitTermination())
+
+
+def jump_alerts_in_order(readings: DataFrame, root: str, threshold: float = 10.0,
+                         batch_readings: int = BATCH_READINGS) -> None:
+    """Stream a table through :func:`jump_alerts_stream` into ``root``/alerts, whatever the order of its files.
+
+    A copy sorted by ``seq`` is delivered in ranges of about ``batch_readings``
+    rows. The query drains each range before the next one is written, so no
+    reading comes late and a busy sensor's share of a micro-batch stays bounded.
+    """
+    spark, feed = readings.sparkSession, f"{root}/feed"
+    (readings.where("temperature IS NOT NULL").select("seq", "name", "temperature")
+     .repartitionByRange("seq").sortWithinPartitions("seq").write.parquet(f"{root}/sorted"))
+    arrivals = spark.read.schema(READING_SCHEMA).parquet(f"{root}/sorted")
+    ranges = arrivals.count() // batch_readings + 1
+    last_seqs = arrivals.select(F.percentile_approx(
+        "seq", [k / ranges for k in range(1, ranges + 1)], 10 * ranges)).first()[0] or [0]
+    for before, last in pairwise([-(1 << 63) - 1, *sorted(set(last_seqs))]):
+        arrivals.where(F.col("seq").between(before + 1, last)).write.mode("append").parquet(feed)
+        run_to_files(jump_alerts_stream(spark.readStream.schema(READING_SCHEMA).parquet(feed), threshold),
+                     f"{root}/alerts", f"{root}/checkpoint")

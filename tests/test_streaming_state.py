@@ -1,11 +1,14 @@
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from conftest import assert_same_rows, rows_of_spark
+from pyspark.errors import StreamingQueryException
 
-from eventide.plans import sensors
-from eventide.sources.tables import SCHEMAS
-from eventide.streaming.stateful import jump_alerts_stream, run_to_files
+from eventide.plans import sensor_streams, sensors
+from eventide.sources.tables import SCHEMAS, read_table
+from eventide.streaming.stateful import ALERT_SCHEMA, jump_alerts_in_order, jump_alerts_stream, run_to_files
 
 
 def test_jump_alerts_stream_survives_restart(spark, sf_dir, tmp_path):
@@ -28,9 +31,38 @@ def test_jump_alerts_stream_survives_restart(spark, sf_dir, tmp_path):
     assert_same_rows(got, want, key_len=1)
 
 
-def test_hot_items_stream_equals_batch_for_closed_windows(spark, small_dir, tmp_path):
-    import pyarrow as pa
+def test_jump_alerts_of_many_files_out_of_order(spark, tmp_path):
+    folder, n = tmp_path / "sensor_readings.parquet", 1010
+    os.makedirs(folder)
+    for seq in range(n, 0, -1):  # made-up readings, the latest in the oldest file
+        pq.write_table(pa.table({"seq": [seq], "name": ["s"], "ts": [seq], "temperature": [seq % 2 * 20.0]}),
+                       folder / f"part-{seq}.parquet")
+    got = rows_of_spark(sensor_streams.temperature_jump_stream(spark, str(tmp_path)))
+    assert sorted(got) == [(seq, "s", (seq - 1) % 2 * 20.0, seq % 2 * 20.0) for seq in range(2, n + 1)]
+
+
+def test_jump_alerts_in_several_ranges(spark, sf_dir, tmp_path):
+    readings = read_table(spark, sf_dir, "sensor_readings").orderBy("temperature")
+    jump_alerts_in_order(readings, str(tmp_path / "all"), batch_readings=3000)
+    got = rows_of_spark(spark.read.parquet(str(tmp_path / "all/alerts")))
+    assert_same_rows(got, rows_of_spark(sensors.temperature_jumps(spark, sf_dir)), key_len=1)
+    assert len(os.listdir(tmp_path / "all/checkpoint/commits")) > 3
+    jump_alerts_in_order(readings.limit(0), str(tmp_path / "none"))
+    assert spark.read.schema(ALERT_SCHEMA).parquet(str(tmp_path / "none/alerts")).count() == 0
+
 
+def test_late_reading_fails_the_jump_alerts(spark, tmp_path):
+    src, out, ckpt = (str(tmp_path / name) for name in ("src", "out", "ckpt"))
+
+    def deliver(seq):
+        spark.createDataFrame([(seq, "s", 0, 20.0)], SCHEMAS["sensor_readings"]).write.mode("append").parquet(src)
+        run_to_files(jump_alerts_stream(spark.readStream.schema(SCHEMAS["sensor_readings"]).parquet(src)), out, ckpt)
+    deliver(5)
+    with pytest.raises(StreamingQueryException, match="reading 4 of s arrived after reading 5"):
+        deliver(4)
+
+
+def test_hot_items_stream_equals_batch_for_closed_windows(spark, small_dir, tmp_path):
     from eventide.plans import clickstream
     from eventide.streaming.ranking import hot_items_stream
     table = pq.read_table(f"{small_dir}/user_behavior.parquet")
