@@ -9,7 +9,9 @@ copies of an earlier document are known beforehand and take no part in them.
    windows have equal anchors, and neighbouring windows mostly share one, so a
    text has few. Anchors that occur only once in the corpus rule their windows out.
 2. For the other anchors, the document sends the stretch of text that its
-   windows span to the task in charge of the anchor.
+   windows span to the task in charge of the anchor. Around a few anchors, such
+   as a common phrase, the text differs so often that one task could not hold it
+   all; their windows travel one by one, each to the task in charge of its hash.
 3. There a matcher finds, for every window of every distinct stretch, the first
    holder in the corpus.
 4. The windows that are not first go back to their documents, which are cut.
@@ -27,6 +29,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +37,9 @@ from eventide.llm.columns import saved
 
 #: Text bytes that one task holds at a time.
 PART_BYTES = 8 << 20
+#: Different stretches around one anchor that one task gets; the windows of more crowded anchors are dealt out.
+CROWDED = 50_000
+_NO_ANCHOR = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
 @dataclass(frozen=True)
@@ -106,8 +112,9 @@ def _packed(columns: dict[str, np.ndarray], to: np.ndarray, to_name: str, schema
 
 
 _SEEN = pa.schema([("bucket", pa.int32()), ("anchor", pa.list_(pa.int64())), ("ref", pa.list_(pa.int64())),
-                   ("first", pa.list_(pa.int32())), ("known", pa.list_(pa.int32()))])
-_SHARED = pa.schema([("part", pa.int32()), ("ref", pa.list_(pa.int64())), ("first", pa.list_(pa.int32()))])
+                   ("first", pa.list_(pa.int32())), ("kinds", pa.list_(pa.int32()))])
+_SHARED = pa.schema([("part", pa.int32()), ("ref", pa.list_(pa.int64())), ("first", pa.list_(pa.int32())),
+                     ("crowded", pa.list_(pa.int64()))])
 _STRETCHES = pa.schema([("bucket", pa.int32()), ("id", pa.list_(pa.int64())), ("ref", pa.list_(pa.int64())),
                         ("first", pa.list_(pa.int32())), ("count", pa.list_(pa.int32())),
                         ("anchor", pa.list_(pa.int32())), ("stretch", pa.list_(pa.binary()))])
@@ -134,34 +141,51 @@ def _seen_twice(anchor: np.ndarray, ref: np.ndarray, inside: bool) -> np.ndarray
 
 
 def _anchors_seen(units: Units, parts: int):
-    """Step 1, by documents: each anchor once per part; those shared within the part are known at once."""
+    """Step 1, by documents: each anchor once per part; those shared within the part are known at once.
+
+    kinds counts the different stretches of the part around an anchor; 0 marks the known entries.
+    """
     def run(docs: pa.Table, copies: pa.Table) -> pa.Table:
         copied = set(_lists(copies, "ref").tolist())
-        found = [(anchors(units.codes(units.split(text)), units.window, units.gram), ref)
-                 for doc_id, ref, text in zip(*[docs.column(c).to_pylist() for c in ("id", "ref", "text")])
-                 if doc_id is not None and ref not in copied]
-        anchor = np.concatenate([np.empty(0, np.uint64), *[a for (a, _, _), _ in found]])
-        first = np.concatenate([np.empty(0, np.int64), *[f for (_, f, _), _ in found]])
-        ref = np.repeat(np.array([r for _, r in found], np.int64), [len(a) for (a, _, _), _ in found])
+        found = []
+        for doc_id, ref, text in zip(*[docs.column(c).to_pylist() for c in ("id", "ref", "text")]):
+            if doc_id is not None and ref not in copied:
+                codes = units.codes(units.split(text))
+                anchor, first, count = anchors(codes, units.window, units.gram)
+                sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes * codes * codes)])
+                around = sums[first + count + units.window - 1] - sums[first] if len(first) else anchor
+                found.append((anchor, first, around, np.full(len(first), ref, np.int64)))
+        anchor, first, around, ref = (np.concatenate([np.empty(0, kind), *[f[k] for f in found]]) for k, kind in
+                                      enumerate((np.uint64, np.int64, np.uint64, np.int64)))
         shared = _seen_twice(anchor, ref, units.inside)
         open_, sure = np.flatnonzero(~shared), np.flatnonzero(shared)
-        lead = sure[np.unique(anchor[sure], return_index=True)[1]]
-        entry = np.concatenate([lead, open_, sure])
-        known = np.arange(len(entry)) >= len(lead) + len(open_)
+        distinct = sure[np.unique(anchor[sure] ^ around[sure] * np.uint64(0x9E3779B97F4A7C15), return_index=True)[1]]
+        _, lead, kinds = np.unique(anchor[distinct], return_index=True, return_counts=True)
+        entry = np.concatenate([distinct[lead], open_, sure])
+        kinds = np.concatenate([kinds, np.ones(len(open_), np.int64), np.zeros(len(sure), np.int64)])
+        known = kinds == 0
         bucket = np.where(known, ref[entry] % parts, (anchor[entry] % np.uint64(parts)).astype(np.int64))
         return _packed({"anchor": anchor[entry].view(np.int64), "ref": ref[entry], "first": first[entry],
-                        "known": known.astype(np.int32)}, bucket, "bucket", _SEEN)
+                        "kinds": kinds}, bucket, "bucket", _SEEN)
     return run
 
 
-def _anchors_shared(parts: int):
-    """Step 1, by anchors: keep those that several batches saw, and tell their documents."""
+def _anchors_shared(parts: int, most: int):
+    """Step 1, by anchors: keep those that several batches saw, and tell their documents.
+
+    Each part that has an anchor with more than ``most`` different stretches is told so.
+    """
     def run(table: pa.Table) -> pa.Table:
         anchor, ref, first = (_lists(table, n) for n in ("anchor", "ref", "first"))
-        known = _lists(table, "known").astype(bool)
-        open_ = np.flatnonzero(~known)
-        keep = np.concatenate([np.flatnonzero(known), open_[_seen_twice(anchor[open_], ref[open_], False)]])
-        return _packed({"ref": ref[keep], "first": first[keep]}, ref[keep] % parts, "part", _SHARED)
+        kinds = _lists(table, "kinds")
+        open_ = np.flatnonzero(kinds)
+        _, group = np.unique(anchor[open_], return_inverse=True)
+        full = open_[(np.bincount(group, kinds[open_]) > most)[group]]
+        crowded = np.full(len(anchor), _NO_ANCHOR).view(np.int64)
+        crowded[full] = anchor[full]
+        keep = np.concatenate([np.flatnonzero(kinds == 0), open_[_seen_twice(anchor[open_], ref[open_], False)]])
+        return _packed({"ref": ref[keep], "first": first[keep], "crowded": crowded[keep]}, ref[keep] % parts, "part",
+                       _SHARED)
     return run
 
 
@@ -186,6 +210,7 @@ def _stretches(units: Units, parts: int):
     """Step 2: the text around shared anchors. A stretch that an earlier document here has needs no further look."""
     def run(docs: pa.Table, shared: pa.Table) -> pa.Table:
         wanted = _by_ref(_lists(shared, "ref"), _lists(shared, "first"))
+        crowded = np.unique(_lists(shared, "crowded").astype(np.int64)).view(np.uint64)
         seen: dict[bytes, tuple[int, int]] = {}
         rows: list[tuple] = []
         for doc_id, ref, text in sorted(zip(*[docs.column(c).to_pylist() for c in ("id", "ref", "text")]),
@@ -196,13 +221,19 @@ def _stretches(units: Units, parts: int):
             anchor, first, count = anchors(units.codes(pieces), units.window, units.gram)
             chosen = np.isin(first, wanted[ref])
             anchor = anchor[chosen]
-            for to, start, n, short in zip((anchor % np.uint64(parts)).tolist(), first[chosen].tolist(),
-                                           count[chosen].tolist(), (anchor >> np.uint64(33)).tolist()):
+            for key, start, n, full in zip(anchor.tolist(), first[chosen].tolist(), count[chosen].tolist(),
+                                           np.isin(anchor, crowded).tolist()):
                 stretch = units.join([pieces[start:start + n + units.window - 1]])
                 holder, place = seen.setdefault(stretch, (doc_id, start))
                 if holder < doc_id or units.inside and place < start:
-                    to, stretch = ref % parts, b""
-                rows.append((to, doc_id, ref, start, n, short, stretch))
+                    rows.append((ref % parts, doc_id, ref, start, n, key >> 33, b""))
+                elif full:
+                    for at in range(start, start + n):
+                        window = units.join([pieces[at:at + units.window]])
+                        key = xxhash.xxh64_intdigest(window)
+                        rows.append((key % parts, doc_id, ref, at, 1, key >> 33, window))
+                else:
+                    rows.append((key % parts, doc_id, ref, start, n, key >> 33, stretch))
         bucket, *columns = zip(*rows) if rows else [()] * 7
         stretch = np.array([*columns[-1], None], object)[:-1]
         return _compressed(_packed(dict(zip(_STRETCHES.names[1:], [*map(np.array, columns[:-1]), stretch])),
@@ -314,7 +345,7 @@ def remove_repeats(docs: DataFrame, units: Units, match: Matcher, doc_id: str =
 
     dealt = rows.groupBy("part")
     shared = (dealt.cogroup(copies.groupBy("part")).applyInArrow(_anchors_seen(units, parts), _ddl(_SEEN))
-              .groupBy("bucket").applyInArrow(_anchors_shared(parts), _ddl(_SHARED)))
+              .groupBy("bucket").applyInArrow(_anchors_shared(parts, CROWDED), _ddl(_SHARED)))
     repeated = (dealt.cogroup(shared.groupBy("part")).applyInArrow(_stretches(units, parts), _ddl(_SENT))
                 .groupBy("bucket").applyInArrow(_repeated(units, parts, match), _ddl(_REPEATED)))
     return dealt.cogroup(repeated.union(copies).groupBy("part")).applyInArrow(

@@ -75,6 +75,22 @@ def test_repeated_passages(spark, monkeypatch):
     assert passages.drop_repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_windows_of_crowded_anchors_are_dealt_out(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "PART_BYTES", 4000)
+    monkeypatch.setattr(repeats, "CROWDED", 5, raising=False)
+    rng = random.Random(2)
+    phrase = min((" ".join(rng.choices("abcdefgh", k=8)) for _ in range(20000)), key=lambda p: repeats.gram_hashes(
+        np.frombuffer(p.encode() + b" ", np.uint8).astype(np.uint64), 16)[0])  # so low a hash makes it the anchor
+    rows = corpus() + [(100 + i, f"{rng.getrandbits(200):x} {phrase} {rng.getrandbits(200):x}", "s", "x") for i in range(400)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+
+    def few(stretches, counts, holders):
+        assert sum(phrase.encode() in s for s in stretches) < 100, "one task got all surroundings of a phrase"
+        return suffixes.first_holders(stretches, counts, holders)
+    same(digest(repeats.remove_repeats(docs, suffixes.BYTES, few)), removal(rows, 50, bytes, bytes, False))
+    same(digest(passages.drop_repeated_passages(docs)), removal(rows, 20, bytes.split, b" ".join, True))
+
+
 def test_suffix_array_and_common_prefixes():
     rng = np.random.default_rng(3)
     for text in (rng.integers(0, 3, 700).astype(np.uint8), np.zeros(300, np.uint8), np.arange(1, dtype=np.uint8)):
