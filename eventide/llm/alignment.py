@@ -33,7 +33,7 @@ from eventide.session import work_dir
 from eventide.sources.tables import read_table
 
 #: Text bytes aligned at once (a longer text is aligned alone), and words that a tokenizer gets as one text.
-BATCH_BYTES, LINE_PARTS = 4 << 20, 512
+BATCH_BYTES, LINE_PARTS = 2 << 20, 512
 #: Id pairs up to which their counts are broadcast; beyond it, Spark shuffles the join.
 MOST_BROADCAST = 1_000_000
 #: A space at an end of a text or after white space: there a tokenizer may join what lies on both sides.
@@ -216,16 +216,10 @@ def align_tokenizers(docs: DataFrame, first: str, second: str, text: str = "text
     an empty table gives no rows.
     """
     def compute(raw: list[bytes | None]) -> list[pa.Array]:
-        made, batch, size = [], [], 0
-        for at, text in enumerate(raw, 1):
-            batch.append(None if text is None else text.decode())
-            size += len(text or b"")
-            if size > BATCH_BYTES or at == len(raw):
-                made.append(align(batch, byte_level(first), sentence_pieces(second)))
-                batch, size = [], 0
-        return [pa.concat_arrays([m[f.name].cast(to_arrow_type(f.dataType)) for m in made]) for f in FIELDS]
-
-    return map_texts(packed(docs, text=F.col(text)), compute, FIELDS)
+        made = align([None if t is None else t.decode() for t in raw], byte_level(first), sentence_pieces(second))
+        return [made[f.name].cast(to_arrow_type(f.dataType)) for f in FIELDS]
+
+    return map_texts(packed(docs, text=F.col(text)), compute, FIELDS, most_bytes=BATCH_BYTES)
 
 
 def with_pair_counts(aligned: DataFrame) -> DataFrame:
