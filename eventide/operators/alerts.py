@@ -1,103 +1,34 @@
-"""Per-key state machines over ordered readings.
-
-``rising_alerts`` reproduces a keyed process function with an event-time
-timer: a rise starts a timer (if none runs), a fall cancels it, an equal
-reading does nothing (and is dropped early), and a timer that comes due before the next reading
-fires. Because a fall always clears the timer, the readings between two falls
-form an independent *segment*: only the segment's own rows and the ts of the
-fall that ends it decide its alerts. Segments are found with blocked running
-folds and each one runs through a small pandas function, so a sensor that
-holds a third of all readings is still spread over many tasks.
-"""
+"""Alert rules that run on event-time timers."""
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from eventide.operators.ordering import running
-
-SEGMENTS_PER_CALL = 4096
-
-ALERT_SCHEMA = T.StructType([
-    T.StructField("name", T.StringType()), T.StructField("alert_ts", T.LongType()),
-    T.StructField("started_ts", T.LongType())])
-
-
-def _segment_alerts(duration: int, as_of: int):
-    """A pandas function that replays every segment of a group of segments in one pass."""
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["_seg", "role", "ts", "seq"])
-        name = pdf["name"].iloc[0]
-        out = []
-        segs = pdf["_seg"].to_numpy()
-        roles = pdf["role"].to_numpy()
-        tss = pdf["ts"].to_numpy()
-        temps = pdf["temperature"].to_numpy()
-        firsts = pdf["is_first"].to_numpy()
-        falls = pdf["is_fall"].to_numpy()
-        i, n = 0, len(pdf)
-        while i < n:
-            seg = segs[i]
-            timer = started = last = None
-            closed_at = None
-            while i < n and segs[i] == seg:
-                ts = int(tss[i])
-                if roles[i] == 1:
-                    closed_at = ts
-                    i += 1
-                    continue
-                if timer is not None and timer <= ts:
-                    out.append((name, timer, started))
-                    timer = None
-                if last is None:
-                    rise, drop = bool(firsts[i]), bool(falls[i])
-                else:
-                    rise, drop = temps[i] > last, temps[i] < last
-                if rise and timer is None:
-                    timer, started = ts + duration, ts
-                elif drop:
-                    timer = None
-                last = temps[i]
-                i += 1
-            if timer is not None and timer <= (closed_at if closed_at is not None else as_of):
-                out.append((name, timer, started))
-        return pd.DataFrame(out, columns=["name", "alert_ts", "started_ts"])
-    return run
+from eventide.operators.timers import fire_timers
 
 
 def rising_alerts(readings: DataFrame, key: str, ts: str, seq: str, value: str,
                   duration: int, as_of: int, block: Column) -> DataFrame:
-    """Alerts ``(key, alert_ts, started_ts)`` when a value keeps rising for ``duration``.
+    """Alerts ``(name, alert_ts, started_ts)`` when a value keeps rising for ``duration``.
 
-    Readings with a null value are ignored; order is ``(ts, seq)`` per key.
-    Timers still pending after the last reading fire if due by ``as_of``.
+    A rise sets a timer if none is pending, a fall cancels it and an equal value
+    changes nothing. Readings with a null value are ignored; order is ``(ts, seq)``
+    per key. Timers still pending after the last reading fire if due by ``as_of``.
     """
     vals = readings.where(F.col(value).isNotNull()).select(
-        F.col(key).alias("name"), F.col(ts).alias("ts"), F.col(seq).alias("seq"),
-        F.col(value).alias("temperature"))
-    order = ["ts", "seq"]
-    step = running(vals, ["name"], order, block,
-                   [("_prev", "max", F.struct("ts", "seq", "temperature")),
-                    ("_before", "count", F.lit(1))], inclusive=False)
-    step = (step.withColumn("is_first", F.col("_prev").isNull())
-            .withColumn("is_fall", F.col("temperature") < F.col("_prev.temperature"))
-            .withColumn("is_fall", F.coalesce("is_fall", F.lit(False)))
-            .withColumn("_pos", F.col("_before") + 1)
-            .withColumn("_start", F.when(F.col("is_first") | F.col("is_fall"), F.col("_pos"))))
-    # An equal reading changes no timer, so a sensor stuck at one value shrinks to one row.
-    step = step.where(F.col("is_first") | (F.col("temperature") != F.col("_prev.temperature")))
-    seg = running(step, ["name"], order, block, [("_seg_before", "max", F.col("_start"))],
-                  inclusive=False)
-    seg = seg.withColumn("_seg", F.greatest("_seg_before", "_start"))
-    cols = ["name", "ts", "seq", "temperature", "is_first", "is_fall"]
-    members = seg.select("_seg", *cols, F.lit(0).alias("role"))
-    closers = seg.where(F.col("is_fall")).select(
-        F.col("_seg_before").alias("_seg"), *cols, F.lit(1).alias("role"))
-    # Segments are grouped in buckets of consecutive start positions so that
-    # one pandas call replays many short segments; a segment never spans buckets.
-    bucket = F.floor(F.col("_seg") / F.lit(SEGMENTS_PER_CALL))
-    return (members.unionByName(closers).groupBy("name", bucket.alias("_bucket"))
-            .applyInPandas(_segment_alerts(duration, as_of), ALERT_SCHEMA))
+        F.col(key).alias("name"), F.col(ts).alias("ts"), F.col(seq).alias("seq"), F.col(value).alias("value"))
+    steps = running(vals, ["name"], ["ts", "seq"], block,
+                    [("_prev", "max", F.struct("ts", "seq", "value"))], inclusive=False)
+    before = F.col("_prev.value")
+    rises = F.col("_prev").isNull() | (F.col("value") > before)
+    return fire_timers(steps, "name", "ts", "seq", F.when(rises, F.col("ts") + duration), F.col("value") < before,
+                       as_of, block).select("name", F.col("fired_ts").alias("alert_ts"), F.col("set_ts").alias("started_ts"))
+
+
+def silence_alerts(readings: DataFrame, key: str, ts: str, seq: str, duration: int, as_of: int,
+                   block: Column) -> DataFrame:
+    """``(key, fired_ts, set_ts)`` whenever a key sends nothing for ``duration``: every reading sets the timer anew."""
+    return fire_timers(readings, key, ts, seq, F.col(ts) + duration, F.lit(True), as_of, block).select(
+        key, "fired_ts", "set_ts")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.strings import (java_split, java_string_hash, java_string_hash_udf,
                                         shortest_double_text)
-from eventide.operators.alerts import rising_alerts
+from eventide.operators.alerts import rising_alerts, silence_alerts
 from eventide.operators.ordering import block_by, number_rows, running, watermark_before
 from eventide.operators.windows import tumbling_start
 from eventide.session import work_dir
@@ -70,9 +70,26 @@ def rising_temperature_alerts(spark: SparkSession, data_dir: str,
                               duration_s: int = 10) -> DataFrame:
     """Alert when a sensor's temperature keeps rising for ten seconds of event time."""
     readings = _readings(spark, data_dir)
-    as_of = readings.agg(F.max("ts")).first()[0]
-    return rising_alerts(readings, "name", "ts", "seq", "temperature", duration_s,
-                         int(as_of) if as_of is not None else 0, _ts_block())
+    return rising_alerts(readings, "name", "ts", "seq", "temperature", duration_s, _last_ts(readings), _ts_block())
+
+
+def _last_ts(readings: DataFrame) -> int:
+    """Event time at the end of the table."""
+    return readings.agg(F.max("ts")).first()[0] or 0
+
+
+def silent_sensors(spark: SparkSession, data_dir: str, duration_s: int = 10) -> DataFrame:
+    """Report every time a sensor stays silent for ten seconds of event time."""
+    readings = _readings(spark, data_dir)
+    return silence_alerts(readings, "name", "ts", "seq", duration_s, _last_ts(readings), _ts_block())
+
+
+SILENT_SENSORS_DUCKDB = """
+SELECT name, ts + 10 AS fired_ts, ts AS set_ts
+FROM (SELECT name, ts, lead(ts) OVER (PARTITION BY name ORDER BY ts, seq) AS next_ts, max(ts) OVER () AS last_ts
+      FROM sensor_readings)
+WHERE ts + 10 <= coalesce(next_ts, last_ts)
+"""
 
 
 def sensor_running_max(spark: SparkSession, data_dir: str) -> DataFrame:

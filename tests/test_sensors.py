@@ -15,6 +15,7 @@ from eventide.plans import sensors as s
 ORACLES = [
     (s.temperature_jumps, s.TEMPERATURE_JUMPS_DUCKDB, 1),
     (ss.temperature_jump_stream, s.TEMPERATURE_JUMPS_DUCKDB, 1),
+    (s.silent_sensors, s.SILENT_SENSORS_DUCKDB, 2),
     (s.sensor_running_max, s.SENSOR_RUNNING_MAX_DUCKDB, 1),
     (s.sensor_count_windows, s.SENSOR_COUNT_WINDOWS_DUCKDB, 2),
     (s.sensor_sliding_count_avg, s.SENSOR_SLIDING_COUNT_AVG_DUCKDB, 2),
