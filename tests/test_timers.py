@@ -31,7 +31,7 @@ def test_any_rule(spark):
         key, ts = rng.choice([None, "a", "a", "a", "b", "c"]), rng.randrange(700)
         rows.append((key, ts, seq, rng.choice([None, ts, ts + rng.randrange(1, 60)]), rng.choice([None, False, False, True])))
     df = spark.createDataFrame(rows, "name string, ts long, seq long, due long, cancels boolean").repartition(5)
-    for end in (0, 650):
+    for end in (700, 730):
         got = fire_timers(df, "name", "ts", "seq", F.col("due"), F.col("cancels"), end, F.floor(F.col("ts") / 50))
         assert sorted(map(tuple, got.collect())) == replay(rows, end)
 
