@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.operators.windows import top_n_per_group
+
 # Runs of Unicode letters and digits other than Han characters, or a single Han character.
 TOKEN_PATTERN = r"[\p{L}\p{Nd}&&[^\p{IsHan}]]+|\p{IsHan}"
 K1 = 1.2
@@ -161,8 +163,12 @@ def bind(value: Column, fn) -> Column:
 
 
 def postings(docs: DataFrame, id_col: str, fields: Sequence[str]) -> DataFrame:
-    """Inverted index rows ``(field, term, id, tf, positions)`` for the given text fields."""
-    exploded = None
+    """Inverted index rows ``(field, term, id, tf, positions)`` for the given text fields.
+
+    The documents are dealt out by id before they are analysed, so that the terms
+    of a document are grouped where it lies and no token is shuffled.
+    """
+    docs, exploded = docs.select(id_col, *fields).repartition(id_col), None
     for f in fields:
         part = docs.select(F.lit(f).alias("field"), F.col(id_col),
                            F.posexplode(analyze(F.col(f))).alias("pos", "term"))
@@ -187,6 +193,33 @@ def term_stats(index: DataFrame, id_col: str) -> DataFrame:
     return index.groupBy("field", "term").agg(F.count(id_col).alias("df"))
 
 
+def best_matches(index: DataFrame, lengths: DataFrame, stats: DataFrame, queries: DataFrame, id_col: str,
+                 field: str, n: int) -> DataFrame:
+    """The ``n`` best documents for each of many searches, from a stored index alone.
+
+    ``queries`` has one column of query texts; ``index``, ``lengths`` and ``stats``
+    are postings, field lengths and term statistics. A document matches with at
+    least one term. Returns ``(query, rank, id, score)`` with the BM25 score rounded
+    to six decimals, ties by id. Query texts with the same terms are searched
+    once. A text without terms finds nothing.
+    """
+    wanted = queries.toDF("query").where("query IS NOT NULL").distinct().select(
+        "query", F.array_sort(F.array_distinct(analyze(F.col("query")))).alias("terms")).where(F.size("terms") > 0)
+    searches = wanted.select("terms").distinct().select("terms", F.explode("terms").alias("term"))
+    corpus = lengths.where((F.col("field") == field) & (F.col("len") > 0))
+    totals = corpus.agg(F.count("*").alias("n"), F.avg("len").alias("avg_len"))
+    # A posting has one weight, whichever searches use it.
+    terms = stats.where(F.col("field") == field).select("term", "df").join(searches.select("term").distinct(), "term")
+    hits = (index.where(F.col("field") == field).select("term", id_col, "tf").join(terms, "term")
+            .join(corpus.select(id_col, "len"), id_col))
+    weight = bm25_term(F.col("tf"), F.col("df"), F.col("n"), F.col("len"), F.col("avg_len"))
+    weights = attach(hits, totals).select("term", id_col, weight.alias("weight"))
+    scores = (weights.join(searches, "term").groupBy("terms", id_col)
+              .agg(F.round(F.sum("weight"), 6).alias("score")))
+    best = top_n_per_group(scores, ["terms"], [F.col("score").desc(), F.col(id_col).asc()], n)
+    return wanted.join(best, "terms").select("query", F.col("rank").cast("int").alias("rank"), id_col, "score")
+
+
 def min_should_match(n_terms: int, percent: float) -> int:
     """Minimum number of terms for a percentage, rounded down, at least 1."""
     return max(1, math.floor(n_terms * percent / 100.0))

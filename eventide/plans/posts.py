@@ -70,6 +70,19 @@ def build_postings(spark: SparkSession, data_dir: str) -> DataFrame:
         "field", "term", "post_id", "tf", "positions")
 
 
+def search_index(spark: SparkSession, root: str, queries: DataFrame, field: str = "body", n: int = 10) -> DataFrame:
+    """The ``n`` best posts for each query text, from the index that :func:`store_index` wrote below ``root``."""
+    index, lengths, stats = (spark.read.parquet(f"{root}/{t}") for t in ("postings", "field_lengths", "term_stats"))
+    return S.best_matches(index, lengths, stats, queries, "post_id", field, n)
+
+
+def search_all_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best posts for every tag in use: the index is stored once and answers all searches together."""
+    posts, root = _posts(spark, data_dir), work_dir(spark, "postings")
+    store_index(spark, S.postings(posts, "post_id", INDEX_FIELDS), root)
+    return search_index(spark, root, posts.select(F.explode("tags"))).withColumnRenamed("query", "tag")
+
+
 def refresh_index(index: DataFrame, lengths: DataFrame, stats: DataFrame, changed: DataFrame,
                   removed_ids: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Apply added/changed documents (``changed``) and deletions (``removed_ids``) to an index.

@@ -73,6 +73,26 @@ def test_build_postings(spark, sf_dir, corpus):
     assert_same_rows(rows_of_spark(P.build_postings(spark, sf_dir)), want, key_len=3)
 
 
+def test_index_search_equals_a_search_through_all_bodies(spark, sf_dir, corpus):
+    toks, n, avg = stats(corpus, "body")
+    want = []
+    for tag in {t for r in corpus.values() for t in r.tags or [] if t is not None}:
+        terms = set(tok(tag))
+        found = sorted((-round(bm25(toks, n, avg, pid, sorted(terms)), 6), pid) for pid in corpus if terms & set(toks[pid]))
+        want += [(tag, rank, pid, -score) for rank, (score, pid) in enumerate(found[:10], 1)]
+    assert_same_rows(rows_of_spark(P.search_all_tags(spark, sf_dir)), want, key_len=2, tol=1e-6)
+
+
+def test_index_search_of_odd_texts(spark, tmp_path):
+    posts = spark.createDataFrame([(1, None, "Stream of streams"), (2, "x", None), (3, "stream", "a stream, a STREAM!")],
+                                  "post_id long, title string, body string")
+    P.store_index(spark, P.S.postings(posts, "post_id", P.INDEX_FIELDS), str(tmp_path))
+    queries = spark.createDataFrame([("Stream",), ("stream",), ("stream",), ("!?",), (None,), ("nowhere",), ("of a",)], "q string")
+    got = P.search_index(spark, str(tmp_path), queries).collect()
+    assert sorted((r.query, r.rank, r.post_id) for r in got) == [
+        ("Stream", 1, 3), ("Stream", 2, 1), ("of a", 1, 3), ("of a", 2, 1), ("stream", 1, 3), ("stream", 2, 1)]
+
+
 def test_match_and_page(spark, sf_dir, corpus):
     toks, n, avg = stats(corpus, "body")
     want = []
