@@ -14,6 +14,7 @@ from eventide.operators.ordering import running, with_balanced_blocks
 from eventide.operators.windows import sliding_pane_counts, top_n_per_group
 from eventide.session import work_dir
 from eventide.sources.tables import read_table, stream_table
+from eventide.streaming.ranking import rank_to_the_end
 from eventide.streaming.views import latest_per_key, run_update_query
 
 
@@ -40,6 +41,18 @@ def hot_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_hot_items(read_table(spark, data_dir, "user_behavior"))
 
 
+def hot_items_stream(spark: SparkSession, data_dir: str, files_per_trigger: int = 1000) -> DataFrame:
+    """The hot-items ranking as a stream: one final ranking per window, emitted when it closes.
+
+    Files may hold the rows in any order, so the disorder allowed is the time that the table spans.
+    """
+    first, last = read_table(spark, data_dir, "user_behavior").agg(F.min("ts"), F.max("ts")).first()
+    events = stream_table(spark, data_dir, "user_behavior", files_per_trigger).select(
+        F.col("item_id").alias("key"), (F.col("behavior") == "pv").alias("counts"), "ts")
+    ranked = rank_to_the_end(events, work_dir(spark, "hot_items"), last or 0, (last or 0) - (first or 0))
+    return ranked.select("window_end", F.col("key").alias("item_id"), "cnt", "rank")
+
+
 HOT_ITEMS_SPARK_SQL = """
 WITH views AS (
   SELECT item_id, event_time FROM clickstream WHERE behavior = 'pv'

@@ -1,12 +1,16 @@
-"""Ranking closed event-time windows of a stream.
+"""Ranking the sliding windows of a stream, once each, when they close.
 
 Spark cannot run ``row_number`` on a stream, and collecting every key of a
-window into one array does not bound memory. Instead the counting stage runs
+window into one array does not bound memory. Instead the counting stages run
 in ``append`` mode, so each window's counts are emitted exactly once, complete,
 in the micro-batch where the watermark passes the window's end. Each
 micro-batch is then an ordinary DataFrame of closed windows, ranked with the
 same batch operator as the batch job and written under its ``batch_id`` (a
 replayed batch overwrites itself).
+
+A stream that ends leaves windows open, as no later event moves the watermark.
+:func:`rank_to_the_end` therefore sends one last row from a second source, whose
+time lies beyond every window. It is never counted.
 """
 
 from __future__ import annotations
@@ -16,38 +20,55 @@ from pyspark.sql import functions as F
 
 from eventide.operators.windows import top_n_per_group
 
+EVENTS = "key long, counts boolean, ts long"
+
 
-def ranked_windows_sink(path: str, key: str, n: int):
+def ranked_windows_sink(path: str, n: int):
     """``foreachBatch`` function ranking the closed windows of a micro-batch."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        ranked = top_n_per_group(batch, ["window_end"], [F.col("cnt").desc(), F.col(key).asc()], n)
-        (ranked.select("window_end", key, "cnt", F.col("rank").cast("int"),
+        ranked = top_n_per_group(batch, ["window_end"], [F.col("cnt").desc(), F.col("key").asc()], n)
+        (ranked.select("window_end", "key", "cnt", F.col("rank").cast("int"),
                        F.lit(batch_id).cast("long").alias("batch_id"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(path))
     return write
 
 
-def hot_items_stream(behavior: DataFrame, path: str, checkpoint: str, delay: str = "2 hours",
-                     size: str = "1 hour", slide: str = "5 minutes", n: int = 5,
-                     once: bool = True):
-    """Streaming hot items: one final top-n ranking per sliding window, emitted when it closes.
+def closed_window_counts(events: DataFrame, delay_s: int, size_s: int, slide_s: int) -> DataFrame:
+    """Streaming ``(window_end ms, key, cnt)`` of rows that count, once a window has closed.
+
+    Rows are counted per slide first, so a row is one state update and not one
+    for each window it lies in. Rows more than ``delay_s`` behind the latest
+    event time are dropped as late.
+    """
+    timed = events.withColumn("event_time", F.timestamp_seconds("ts")).withWatermark("event_time", f"{delay_s} seconds")
+    # The condition names the event time, or Spark would filter before it takes note of the time.
+    counting = timed.where(F.when(F.col("event_time").isNotNull(), F.col("counts")))
+    panes = counting.groupBy(F.window("event_time", f"{slide_s} seconds").alias("pane"), "key").agg(F.count("*").alias("cnt"))
+    windows = F.window(F.window_time("pane"), f"{size_s} seconds", f"{slide_s} seconds").alias("w")
+    return panes.groupBy(windows, "key").agg(F.sum("cnt").alias("cnt")).select(
+        F.unix_millis("w.end").alias("window_end"), "key", "cnt")
+
+
+def rank_windows(events: DataFrame, root: str, delay_s: int, size_s: int, slide_s: int, n: int) -> None:
+    """Rank what the stream ``events`` (see EVENTS) holds now, and write it below ``root``; a later call goes on from there."""
+    last = events.sparkSession.readStream.schema(EVENTS).parquet(f"{root}/end")
+    counts = closed_window_counts(events.union(last), delay_s, size_s, slide_s)
+    (counts.writeStream.outputMode("append").option("checkpointLocation", f"{root}/checkpoint")
+     .foreachBatch(ranked_windows_sink(f"{root}/ranked", n)).trigger(availableNow=True).start().awaitTermination())
+
+
+def rank_to_the_end(events: DataFrame, root: str, last_ts: int, delay_s: int, size_s: int = 3600, slide_s: int = 300,
+                    n: int = 5) -> DataFrame:
+    """``(window_end ms, key, cnt, rank)``: the final ranking of every window of a stream that ends.
 
-    ``delay`` is the watermark delay; rows later than that are dropped by the
-    stream (the batch job counts them all), so it should cover the input's
-    disorder.
+    ``events`` is a stream with the columns of EVENTS whose latest row has the time
+    ``last_ts``. Its rows may come up to ``delay_s`` late, in any order.
     """
-    counts = (behavior.where(F.col("behavior") == F.lit("pv"))
-              .withColumn("event_time", F.timestamp_seconds("ts"))
-              .withWatermark("event_time", delay)
-              .groupBy(F.window("event_time", size, slide).alias("w"), "item_id")
-              .agg(F.count(F.lit(1)).alias("cnt"))
-              .select((F.unix_millis(F.col("w.end"))).alias("window_end"), "item_id", "cnt"))
-    writer = (counts.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-              .foreachBatch(ranked_windows_sink(path, "item_id", n)))
-    if once:
-        writer = writer.trigger(availableNow=True)
-    query = writer.start()
-    if once:
-        query.awaitTermination()
-    return query
+    spark = events.sparkSession
+    spark.createDataFrame([], EVENTS).write.mode("ignore").parquet(f"{root}/end")
+    rank_windows(events, root, delay_s, size_s, slide_s, n)
+    beyond = last_ts + delay_s + 2 * (size_s + slide_s)
+    spark.createDataFrame([(None, False, beyond)], EVENTS).write.mode("append").parquet(f"{root}/end")
+    rank_windows(events, root, delay_s, size_s, slide_s, n)
+    return spark.read.schema("window_end long, key long, cnt long, rank int").parquet(f"{root}/ranked")

@@ -6,8 +6,9 @@ import pytest
 from conftest import assert_same_rows, rows_of_spark
 from pyspark.errors import StreamingQueryException
 
-from eventide.plans import sensor_streams, sensors
+from eventide.plans import clickstream, sensor_streams, sensors
 from eventide.sources.tables import SCHEMAS, read_table
+from eventide.streaming.ranking import rank_windows
 from eventide.streaming.stateful import ALERT_SCHEMA, jump_alerts_in_order, jump_alerts_stream, run_to_files
 
 
@@ -62,24 +63,36 @@ def test_late_reading_fails_the_jump_alerts(spark, tmp_path):
         deliver(4)
 
 
-def test_hot_items_stream_equals_batch_for_closed_windows(spark, small_dir, tmp_path):
-    from eventide.plans import clickstream
-    from eventide.streaming.ranking import hot_items_stream
-    table = pq.read_table(f"{small_dir}/user_behavior.parquet")
-    src = tmp_path / "src"
-    os.makedirs(src)
-    pq.write_table(table, src / "part-0.parquet")
-    # A made-up far-future page view closes every real window.
-    closer = pa.table({"user_id": [0], "item_id": [0], "category_id": [0], "behavior": ["pv"],
-                       "ts": [max(table.column("ts").to_pylist()) + 10 * 86400]},
-                      schema=table.schema)
-    pq.write_table(closer, src / "part-1.parquet")
-    stream = (spark.readStream.schema(SCHEMAS["user_behavior"]).option("maxFilesPerTrigger", 1)
-              .parquet(str(src)))
-    hot_items_stream(stream, str(tmp_path / "out"), str(tmp_path / "ckpt"))
-    got = rows_of_spark(spark.read.parquet(str(tmp_path / "out")).drop("batch_id"))
-    want = rows_of_spark(clickstream.hot_items(spark, small_dir))
-    assert_same_rows(got, want, key_len=2)
+def test_hot_items_stream_of_one_file(spark, small_dir):
+    got = rows_of_spark(clickstream.hot_items_stream(spark, small_dir))
+    assert_same_rows(got, rows_of_spark(clickstream.hot_items(spark, small_dir)), key_len=2)
+
+
+def test_hot_items_stream_of_many_files_in_any_order(spark, small_dir, tmp_path):
+    table = pq.read_table(f"{small_dir}/user_behavior.parquet").sort_by([("ts", "descending")])
+    folder, part = tmp_path / "user_behavior.parquet", -(-table.num_rows // 3)
+    os.makedirs(folder)
+    for k in (1, 0, 2):  # neither the files nor the rows come in order
+        pq.write_table(table.slice(k * part, part), folder / f"part-{k}.parquet")
+        os.utime(folder / f"part-{k}.parquet", (1e9 + 7 * k % 5, 1e9 + 7 * k % 5))
+    got = rows_of_spark(clickstream.hot_items_stream(spark, str(tmp_path), files_per_trigger=1))
+    assert_same_rows(got, rows_of_spark(clickstream.hot_items(spark, small_dir)), key_len=2)
+
+
+def test_window_is_ranked_when_it_closes(spark, tmp_path):
+    """A ranking appears once the watermark has passed the window, and stays as it is."""
+    root, schema = str(tmp_path), "key long, counts boolean, ts long"
+    spark.createDataFrame([], schema).write.parquet(f"{root}/end")
+
+    def after(*rows):
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(f"{root}/in")
+        rank_windows(spark.readStream.schema(schema).parquet(f"{root}/in"), root, 60, 600, 300, 1)
+        ranked = spark.read.schema("window_end long, key long, cnt long").parquet(f"{root}/ranked")
+        return sorted(map(tuple, ranked.drop("batch_id").collect()))
+    assert after((1, True, 10), (1, True, 20), (2, True, 30), (3, False, 40)) == []
+    assert after((2, True, 350)) == []
+    assert after((2, True, 361)) == [(300_000, 1, 2)]
+    assert after((1, True, 5), (9, True, 700)) == [(300_000, 1, 2), (600_000, 2, 3)]
 
 
 def test_high_low_routing_survives_restart(spark, sf_dir, tmp_path):
