@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators.buckets import conditional_buckets, histogram, range_buckets, terms_buckets
 from eventide.operators.changes import (apply_changes, conform_documents, drop_redeliveries,
-                                        undo_log, versioned_updates)
+                                        undo_log, version_history, versioned_updates)
 from eventide.functions.time import utc_epoch_ms, utc_instant
 from eventide.session import checkpoint_root, work_dir
 from eventide.sources.sinks import (DocumentWriter, documents_without_nulls, write_documents,
@@ -79,6 +79,11 @@ def player_partial_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(_players(spark, data_dir).schema).parquet(path)
 
 
+def player_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state each player's row has had, with the log positions between which it was valid."""
+    return version_history(_players(spark, data_dir), _effective_feed(_changes(spark, data_dir)), "id", "lsn", FIELD_NAMES)
+
+
 def player_versioned_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which updates apply under optimistic locking, and the version they produce.
 
