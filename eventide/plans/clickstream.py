@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.time import utc_instant
+from eventide.operators.logs import delete_where, update_where
 from eventide.operators.ordering import running, with_balanced_blocks
 from eventide.operators.windows import sliding_pane_counts, top_n_per_group
 from eventide.session import work_dir
@@ -53,6 +54,29 @@ def hot_items_stream(spark: SparkSession, data_dir: str, files_per_trigger: int
     return ranked.select("window_end", F.col("key").alias("item_id"), "cnt", "rank")
 
 
+BEHAVIORS = ["pv", "cart", "fav", "buy"]
+
+
+def repair(behavior: DataFrame) -> DataFrame:
+    """Misspelt behaviors corrected in place, then rows deleted whose behavior stays unknown."""
+    meant = F.lower(F.trim("behavior"))
+    corrected = update_where(behavior, meant.isin(BEHAVIORS), {"behavior": meant})
+    return delete_where(corrected, ~F.coalesce(F.col("behavior"), F.lit("")).isin(BEHAVIORS))
+
+
+def repair_behavior(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clickstream repaired by condition and written as a new version of the table."""
+    path = f"{work_dir(spark, 'user_behavior')}/version"
+    behavior = read_table(spark, data_dir, "user_behavior")
+    repair(behavior).write.parquet(path)
+    return spark.read.schema(behavior.schema).parquet(path)
+
+
+REPAIR_BEHAVIOR_DUCKDB = """
+SELECT user_id, item_id, category_id, lower(trim(behavior, ' ')) AS behavior, ts
+FROM user_behavior WHERE lower(trim(behavior, ' ')) IN ('pv', 'cart', 'fav', 'buy')
+"""
+
 HOT_ITEMS_SPARK_SQL = """
 WITH views AS (
   SELECT item_id, event_time FROM clickstream WHERE behavior = 'pv'

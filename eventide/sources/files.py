@@ -1,68 +1,54 @@
-"""File-system sources: folder inventories, bulk-document files and generated streams."""
+"""File-system sources: folder inventories, generated streams and message topics."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+import os
+import re
+from collections.abc import Iterator
+from functools import reduce
 
-ACTIONS = ["index", "create", "update", "delete"]
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from eventide.session import checkpoint_root
 
-def file_inventory(spark: SparkSession, path: str, pattern: str | None = None) -> DataFrame:
-    """Recursive listing of ``path`` as ``(path, size, modified)``; file contents are not read."""
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
-    return reader.load(path).select("path", F.col("length").alias("size"),
-                                    F.col("modificationTime").alias("modified"))
+def open_folder(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a local path or URI, and the path in it."""
+    if "://" not in path or path.startswith("file:"):
+        return fs.LocalFileSystem(), os.path.abspath(re.sub("^file:/+", "/", path))
+    return fs.FileSystem.from_uri(path)
 
 
-def _action_of(line: Column) -> Column:
-    """The action name of an action line such as ``{"index": {"_id": "1"}}``, else null."""
-    keys = F.json_object_keys(line)
-    return F.when((F.size(keys) == 1) & F.get(keys, 0).isin(*ACTIONS), F.get(keys, 0))
+def _list_folders(root: str):
+    """A function that lists the folders of a batch, given by their paths below ``root``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, base = open_folder(root)
+        for batch in batches:
+            for folder in batch.column("path").to_pylist():
+                entries = files.get_file_info(fs.FileSelector(f"{base}/{folder}".rstrip("/")))
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([f"{folder}/{e.base_name}".lstrip("/") for e in entries], pa.string()),
+                    pa.array([e.size if e.is_file else None for e in entries], pa.int64()),
+                    pa.array([e.mtime_ns // 1000 for e in entries], pa.int64())], names=["path", "size", "micros"])
+    return run
 
 
-def read_bulk_documents(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Documents of bulk files, where an action line (with an optional ``_id``) precedes each
-    document and a ``delete`` action has no document line.
+def file_inventory(spark: SparkSession, path: str) -> DataFrame:
+    """``(path, size, modified)`` of every file below a folder, at any depth; paths are relative to it.
 
-    Each file is read whole (bulk files are bounded in size) so that an action
-    and its document are never split between tasks; lines are paired by a
-    left-to-right fold over the file's lines. Returns ``(action, doc_id,
-    source file, position, typed document columns...)``.
+    Executors list the folders of one depth side by side. Unlike Spark's own file
+    sources, this shows empty files and names that begin with a dot or underscore.
+    File contents are not read.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.input_file_name().alias("file"),
-        F.filter(F.split("value", "\n"), lambda s: F.trim(s) != "").alias("lines"))
-    item = "struct<action:string,doc_id:string,pos:int,doc:string>"
-    state0 = F.struct(F.lit(None).cast("string").alias("pending"),
-                      F.lit(None).cast("string").alias("id"),
-                      F.lit(0).alias("pos"),
-                      F.array().cast(f"array<{item}>").alias("out"))
-
-    def step(acc, line):
-        action = _action_of(line)
-        doc_id = F.coalesce(*[F.get_json_object(line, f"$.{a}._id") for a in ACTIONS])
-        waiting = acc["pending"].isNotNull()
-        entry = F.struct(acc["pending"].alias("action"), acc["id"].alias("doc_id"),
-                         acc["pos"].alias("pos"), line.alias("doc"))
-        delete = F.struct(action.alias("action"), doc_id.alias("doc_id"),
-                          (acc["pos"] + 1).alias("pos"), F.lit(None).cast("string").alias("doc"))
-        return (F.when(waiting, F.struct(
-                    F.lit(None).cast("string").alias("pending"), F.lit(None).cast("string").alias("id"),
-                    (acc["pos"] + 1).alias("pos"), F.array_append(acc["out"], entry).alias("out")))
-                .when(action == "delete", F.struct(
-                    F.lit(None).cast("string").alias("pending"), F.lit(None).cast("string").alias("id"),
-                    (acc["pos"] + 1).alias("pos"), F.array_append(acc["out"], delete).alias("out")))
-                .otherwise(F.struct(action.alias("pending"), doc_id.alias("id"),
-                                    (acc["pos"] + 1).alias("pos"), acc["out"].alias("out"))))
-
-    pairs = files.select("file", F.inline(F.aggregate("lines", state0, step)["out"]))
-    return pairs.select("action", "doc_id", "file", "pos",
-                        F.from_json("doc", schema).alias("_d")).select(
-        "action", "doc_id", "file", "pos", "_d.*")
+    checkpoint_root(spark)
+    folders, levels = spark.createDataFrame([("",)], "path string"), []
+    while not levels or not folders.isEmpty():
+        levels.append(folders.repartition("path").mapInArrow(_list_folders(path), "path string, size long, micros long").checkpoint())
+        folders = levels[-1].where("size IS NULL").select("path")
+    return reduce(DataFrame.union, levels).where("size IS NOT NULL").select(
+        "path", "size", F.timestamp_micros("micros").alias("modified"))
 
 
 def generated_stream(spark: SparkSession, rows_per_second: int = 1, seed: int = 42,

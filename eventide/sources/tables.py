@@ -58,6 +58,7 @@ SCHEMAS: dict[str, T.StructType] = {
         ("user_id", _L), ("duration_us", _L), ("status", _I), ("error", _S)),
     "kv_ops": _schema(("op_id", _L), ("ts", _TS), ("client", _S), ("cmd", _S),
                       ("key", _S), ("args", T.ArrayType(_S))),
+    "bulk_requests": _schema(("request_id", _L), ("body", _S)),
 }
 
 

@@ -46,3 +46,9 @@ def test_item_views_merged_equals_recount(spark, sf_dir):
     got = rows_of_spark(cs.item_views_merged(spark, sf_dir))
     want = rows_of_duck(duck(sf_dir), cs.ITEM_VIEWS_DUCKDB)
     assert_same_rows(got, want, key_len=2)
+
+
+def test_repair_behavior(spark, sf_dir):
+    repaired = cs.repair_behavior(spark, sf_dir)
+    assert_same_rows(rows_of_spark(repaired), rows_of_duck(duck(sf_dir), cs.REPAIR_BEHAVIOR_DUCKDB))
+    assert cs.repair(repaired).exceptAll(repaired).isEmpty() and cs.repair(repaired).count() == repaired.count()

@@ -1,27 +1,19 @@
 import json
 
-from eventide.sources.files import file_inventory, read_bulk_documents
-
-
-def test_file_inventory_lists_recursively(spark, tmp_path):
-    (tmp_path / "a" / "b").mkdir(parents=True)
-    (tmp_path / "a" / "x.txt").write_text("hello")
-    (tmp_path / "a" / "b" / "y.txt").write_text("hi")
-    rows = {r.path.rsplit("/", 1)[1]: r.size for r in file_inventory(spark, str(tmp_path)).collect()}
-    assert rows == {"x.txt": 5, "y.txt": 2}
-
-
-def test_bulk_documents_pair_actions_and_documents(spark, tmp_path):
-    # Made-up bulk file for the test: two indexed documents, a delete, one without id.
-    lines = [{"index": {"_id": "1"}}, {"name": "ann", "age": 30},
-             {"delete": {"_id": "7"}},
-             {"create": {"_id": "2"}}, {"name": "bo", "age": 4},
-             {"index": {}}, {"name": "cy", "age": None}]
-    (tmp_path / "bulk.json").write_text("\n".join(json.dumps(x) for x in lines) + "\n")
-    docs = read_bulk_documents(spark, str(tmp_path / "bulk.json"), "name string, age int")
-    got = [(r.action, r.doc_id, r.name, r.age) for r in docs.orderBy("pos").collect()]
-    assert got == [("index", "1", "ann", 30), ("delete", "7", None, None),
-                   ("create", "2", "bo", 4), ("index", None, "cy", None)]
+from eventide.sources.files import file_inventory
+
+
+def test_file_inventory(spark, tmp_path):
+    made = {"x.txt": "hello", "empty": "", "a b/c=1/%41/é.txt": "é", "a b/.hidden": "12", "a b/_temp/q?.x": "1"}
+    for name, text in made.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(text)
+    (tmp_path / "no files").mkdir()
+    for path in (str(tmp_path), f"file://{tmp_path}", f"file:{tmp_path}/"):
+        rows = file_inventory(spark, path).collect()
+        assert {r.path: r.size for r in rows} == {name: len(text.encode()) for name, text in made.items()}
+        assert all(r.modified for r in rows)
+    assert file_inventory(spark, str(tmp_path / "no files")).count() == 0
 
 
 def test_delimited_round_trip_with_quarantine(spark, tmp_path):
