@@ -17,7 +17,9 @@ from eventide.operators.logs import replay_from
 from eventide.operators.packing import greedy_batches
 from eventide.operators.quantiles import exact_percentiles
 from eventide.session import work_dir
-from eventide.sources.tables import read_table
+from eventide.sources.tables import read_table, stream_table
+from eventide.streaming.stateful import FIRST_OF_EACH_KIND, keyed_state, run_to_view
+from eventide.streaming.views import latest_per_key
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -414,3 +416,51 @@ def size_batches(spark: SparkSession, data_dir: str, limit: int = 4 * 1024 * 102
     batches = greedy_batches(recs, ["topic", "queue_id"], "queue_offset", "size", limit,
                              ["msg_id", "topic", "queue_id", "size"])
     return batches.select("msg_id", "topic", "queue_id", "batch_no", "size")
+
+
+STEPS = ["created", "paid", "shipped", "finished", "cancelled"]
+
+
+def follow_orders(messages: DataFrame, root: str) -> DataFrame:
+    """How far each order of a stream of messages has come; a later call goes on from there.
+
+    The state of an order holds its first event of each step, so the result does
+    not depend on the order in which files arrive.
+    """
+    events = messages.where((F.col("topic") == "order_events") & F.col("control").isNull() & F.col("msg_key").isNotNull()
+                            & F.col("tag").isin(STEPS)).select(
+        F.col("msg_key").alias("key"), F.col("tag").alias("kind"), F.unix_micros("store_ts").alias("at"),
+        F.col("msg_id").alias("id"), F.unix_micros("born_ts").alias("value"))
+    firsts = keyed_state(events, ["key"], FIRST_OF_EACH_KIND)
+    run_to_view(firsts, f"{root}/first_events", f"{root}/checkpoint")
+    stored = latest_per_key(messages.sparkSession, f"{root}/first_events", ["key", "kind"], ["at", "id", "value"], firsts)
+    nth = F.array_position(F.array(*map(F.lit, STEPS)), F.col("kind"))
+    orders = stored.groupBy("key").agg(F.array_sort(F.collect_list(F.struct("at", "id", nth.alias("nth"), "kind", "value"))).alias("s"))
+    late = F.filter("s", lambda x, i: F.exists(F.slice("s", 1, i), lambda y: y["nth"] > x["nth"]))
+    return orders.select(
+        F.col("key").alias("msg_key"), F.element_at(F.array(*map(F.lit, STEPS)), F.array_max("s.nth").cast("int")).alias("status"),
+        F.transform("s", lambda x: F.struct(x["kind"].alias("step"), F.timestamp_micros(x["value"]).alias("born_ts"))).alias("steps"),
+        F.size(late).alias("out_of_turn"))
+
+
+def order_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow every order through its steps on the stream of order events."""
+    return follow_orders(stream_table(spark, data_dir, "messages"), work_dir(spark, "order_progress"))
+
+
+ORDER_PROGRESS_DUCKDB = """
+WITH firsts AS (
+  SELECT msg_key, tag, born_ts, store_ts, msg_id,
+         list_position(['created', 'paid', 'shipped', 'finished', 'cancelled'], tag) AS nth
+  FROM messages
+  WHERE topic = 'order_events' AND control IS NULL AND msg_key IS NOT NULL
+    AND tag IN ('created', 'paid', 'shipped', 'finished', 'cancelled')
+  QUALIFY row_number() OVER (PARTITION BY msg_key, tag ORDER BY store_ts, msg_id) = 1),
+turns AS (
+  SELECT *, max(nth) OVER (PARTITION BY msg_key ORDER BY store_ts, msg_id
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) > nth AS late FROM firsts)
+SELECT msg_key, arg_max(tag, nth) AS status,
+       list({'step': tag, 'born_ts': born_ts} ORDER BY store_ts, msg_id) AS steps,
+       CAST(count(*) FILTER (WHERE late) AS INTEGER) AS out_of_turn
+FROM turns GROUP BY msg_key
+"""

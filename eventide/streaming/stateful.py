@@ -1,44 +1,91 @@
 """Stateful streaming operators: per-key state kept in the query checkpoint.
 
-``jump_alerts_stream`` is the streaming form of the sensor jump alert: the
-previous reading of each sensor is keyed state, so alerts continue correctly
-across micro-batches and across a stop and restart of the query.
+:func:`keyed_state` runs any rule over the rows of each key, with values, lists
+and maps that outlive a micro-batch and a stop and restart of the query. The
+temperature jumps and the first event of each order step are such rules.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 from itertools import pairwise
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor
+
+from eventide.streaming.views import upsert_batches_sink
 
 ALERT_SCHEMA = "seq long, name string, prev_temperature double, temperature double"
-STATE_SCHEMA = "last_seq long, last_temperature double"
 READING_SCHEMA = "seq long, name string, temperature double"
 #: Readings in one micro-batch; one task may get all of them if they are of one sensor.
 BATCH_READINGS = 1 << 20
+PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@dataclass(frozen=True)
+class Rule:
+    """What happens to the rows of a key.
+
+    ``state`` names the states that a key has: ``("value", schema)``, ``("list",
+    schema)`` or ``("map", key schema, value schema)``. ``handle(key, rows, state)``
+    gets the key as a tuple, its rows of a micro-batch as pandas tables in no
+    certain order, and Spark's state objects by name; it yields pandas tables with
+    the columns of ``output``.
+    """
+
+    state: dict[str, tuple[str, ...]]
+    handle: Callable[[tuple, Iterator[pd.DataFrame], dict], Iterator[pd.DataFrame]]
+    output: str
+
+
+class _Processor(StatefulProcessor):
+    def __init__(self, rule: Rule) -> None:
+        self.rule = rule
+
+    def init(self, handle) -> None:
+        makers = {"value": handle.getValueState, "list": handle.getListState, "map": handle.getMapState}
+        self.state = {name: makers[kind](name, *schemas) for name, (kind, *schemas) in self.rule.state.items()}
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        return self.rule.handle(key, rows, self.state)
+
+    def close(self) -> None:
+        pass
+
 
+def keyed_state(rows: DataFrame, keys: Sequence[str], rule: Rule) -> DataFrame:
+    """The stream that ``rule`` makes of the stream ``rows``; start it within :func:`rocksdb_state`."""
+    return rows.groupBy(*keys).transformWithStateInPandas(_Processor(rule), rule.output, "Append", "None")
 
-def _jumps(threshold: float):
-    def update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(chunks)).sort_values("seq")
-        last_seq, last = state.get if state.exists else (None, None)
+
+@contextmanager
+def rocksdb_state(spark: SparkSession) -> Iterator[None]:
+    """Queries started here keep their state in RocksDB, which named states need and which spills to disk."""
+    before = spark.conf.get(PROVIDER)
+    spark.conf.set(PROVIDER, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.set(PROVIDER, before)
+
+
+def jump_rule(threshold: float) -> Rule:
+    """Alert when a reading differs from the last one by at least ``threshold``."""
+    def handle(key: tuple, rows: Iterator[pd.DataFrame], state: dict) -> Iterator[pd.DataFrame]:
+        batch = pd.concat(list(rows)).sort_values("seq")
+        last_seq, last = state["last"].get() or (None, None)
         if last_seq is not None and batch["seq"].iloc[0] < last_seq:
             raise ValueError(f"reading {batch['seq'].iloc[0]} of {key[0]} arrived after reading {last_seq}")
-        out = []
-        for seq, temp in zip(batch["seq"], batch["temperature"]):
-            if pd.isna(temp):
-                continue
-            if last is not None and round(abs(temp - last), 1) >= threshold:
-                out.append((int(seq), key[0], float(last), float(temp)))
-            last_seq, last = int(seq), float(temp)
-        if last_seq is not None:
-            state.update((last_seq, last))
-        yield pd.DataFrame(out, columns=["seq", "name", "prev_temperature", "temperature"])
-    return update
+        before = batch["temperature"].shift(fill_value=float("nan") if last is None else last)
+        jumps = (batch["temperature"] - before).abs().round(1) >= threshold
+        state["last"].update((int(batch["seq"].iloc[-1]), float(batch["temperature"].iloc[-1])))
+        yield batch.assign(prev_temperature=before)[jumps][["seq", "name", "prev_temperature", "temperature"]]
+    return Rule({"last": ("value", "seq long, temperature double")}, handle, ALERT_SCHEMA)
 
 
 def jump_alerts_stream(readings: DataFrame, threshold: float = 10.0) -> DataFrame:
@@ -47,17 +94,40 @@ def jump_alerts_stream(readings: DataFrame, threshold: float = 10.0) -> DataFram
     A late reading fails the query, as alerts already given could be wrong.
     :func:`jump_alerts_in_order` brings a table into that order.
     """
-    return (readings.where("temperature IS NOT NULL")
-            .groupBy("name")
-            .applyInPandasWithState(_jumps(threshold), ALERT_SCHEMA, STATE_SCHEMA, "append",
-                                    GroupStateTimeout.NoTimeout))
+    present = readings.where("temperature IS NOT NULL").select("seq", "name", "temperature")
+    return keyed_state(present, ["name"], jump_rule(threshold))
+
+
+FIRST_SCHEMA = "key string, kind string, at long, id string, value long"
+
+
+def _first_of_each_kind(key: tuple, rows: Iterator[pd.DataFrame], state: dict) -> Iterator[pd.DataFrame]:
+    batch = pd.concat(list(rows)).sort_values(["at", "id"]).drop_duplicates("kind")
+    known = {kind: (at, event) for (kind,), (at, event) in state["first"].iterator()}
+    earlier = [kind not in known or (at, event) < known[kind] for kind, at, event in zip(batch["kind"], batch["at"], batch["id"])]
+    for row in batch[earlier].itertuples():
+        state["first"].updateValue((row.kind,), (int(row.at), row.id))
+    yield batch[earlier][["key", "kind", "at", "id", "value"]]
+
+
+#: The first event of each kind that a key has, by (at, id). An earlier one that comes later replaces it.
+FIRST_OF_EACH_KIND = Rule({"first": ("map", "kind string", "at long, id string")}, _first_of_each_kind, FIRST_SCHEMA)
 
 
 def run_to_files(stream: DataFrame, path: str, checkpoint: str) -> None:
     """Drain a stream into Parquet files; the file sink's log makes the output exactly-once."""
-    (stream.writeStream.format("parquet").option("path", path)
-     .option("checkpointLocation", checkpoint).outputMode("append")
-     .trigger(availableNow=True).start().awaitTermination())
+    with rocksdb_state(stream.sparkSession):
+        query = (stream.writeStream.format("parquet").option("path", path)
+                 .option("checkpointLocation", checkpoint).outputMode("append").trigger(availableNow=True).start())
+    query.awaitTermination()
+
+
+def run_to_view(stream: DataFrame, path: str, checkpoint: str) -> None:
+    """Drain a stream into a folder for :func:`eventide.streaming.views.latest_per_key`."""
+    with rocksdb_state(stream.sparkSession):
+        query = (stream.writeStream.foreachBatch(upsert_batches_sink(path)).option("checkpointLocation", checkpoint)
+                 .outputMode("append").trigger(availableNow=True).start())
+    query.awaitTermination()
 
 
 def jump_alerts_in_order(readings: DataFrame, root: str, threshold: float = 10.0,

@@ -3,10 +3,10 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from conftest import assert_same_rows, rows_of_spark
+from conftest import assert_same_rows, duck, rows_of_duck, rows_of_spark
 from pyspark.errors import StreamingQueryException
 
-from eventide.plans import clickstream, sensor_streams, sensors
+from eventide.plans import broker, clickstream, sensor_streams, sensors
 from eventide.sources.tables import SCHEMAS, read_table
 from eventide.streaming.ranking import rank_windows
 from eventide.streaming.stateful import ALERT_SCHEMA, jump_alerts_in_order, jump_alerts_stream, run_to_files
@@ -109,3 +109,25 @@ def test_high_low_routing_survives_restart(spark, sf_dir, tmp_path):
         expected = rows_of_spark(want.where(f"stream = '{stream}'").select("seq"))
         assert expected
         assert_same_rows(rows_of_spark(spark.read.parquet(path).select("seq")), expected)
+
+
+def same_progress(got, sf_dir):
+    """DuckDB gives a struct as its fields in the order of their names."""
+    named = [(key, status, tuple((("born_ts", ts), ("step", step)) for step, ts in steps), late)
+             for key, status, steps, late in rows_of_spark(got)]
+    assert_same_rows(named, rows_of_duck(duck(sf_dir), broker.ORDER_PROGRESS_DUCKDB), key_len=1)
+
+
+def test_order_progress(spark, sf_dir):
+    same_progress(broker.order_progress(spark, sf_dir), sf_dir)
+
+
+def test_order_progress_over_files_and_restarts(spark, small_dir, tmp_path):
+    """The latest messages come first, and the job stops after each file."""
+    table = pq.read_table(f"{small_dir}/messages.parquet").sort_by([("store_ts", "descending")])
+    part = -(-table.num_rows // 3)
+    os.makedirs(tmp_path / "in")
+    for k in range(3):
+        pq.write_table(table.slice(k * part, part), tmp_path / "in" / f"part-{k}.parquet")
+        got = broker.follow_orders(spark.readStream.schema(SCHEMAS["messages"]).parquet(str(tmp_path / "in")), str(tmp_path))
+    same_progress(got, small_dir)
