@@ -176,14 +176,14 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int
             return
         shard = pd.concat(parts, ignore_index=True)
         sequence, offset = pack(shard["length"].to_numpy(), capacity)
-        first = int(shard["row"].min())  # no other shard has this row
-        yield shard[["row"]].assign(shard=first, sequence=sequence, offset=offset)
+        yield shard[["row"]].assign(sequence=sequence, offset=offset)
 
+    # A shard is one partition, so its number and the sequence's number in it name a sequence.
     places = pieces.select("row", "length").repartition(shards, "row").mapInPandas(
-        run, "row long, shard long, sequence long, offset long")
+        run, "row long, sequence long, offset long").select(
+        "row", "offset", (F.shiftleft(F.spark_partition_id().cast("long"), 32) + F.col("sequence")).alias("sequence_id"))
     return pieces.join(places, "row").select(
-        "doc_id", "piece", "start", "length", "ids_crc32",
-        F.xxhash64("shard", "sequence").alias("sequence_id"), "offset")
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -116,6 +116,17 @@ def test_packing(docs):
     assert packing.pack_documents(docs.limit(0)).count() == 0
 
 
+def test_sequences_of_many_shards_have_ids_of_their_own(spark):
+    docs = spark.range(300).selectExpr("id AS doc_id", "repeat('word ', int(id) * 7) AS text")
+    rows = packing.pack_documents(docs, shard_pieces=20).collect()
+    places = defaultdict(list)
+    for r in rows:
+        places[r.sequence_id].append((r.offset, r.length))
+    assert len({i >> 32 for i in places}) > 10
+    for place in map(sorted, places.values()):
+        assert [a for a, _ in place] == [0, *np.cumsum([n for _, n in place])[:-1]] and sum(n for _, n in place) <= 2048
+
+
 def test_packing_comes_near_the_least_number_of_sequences():
     lengths = np.random.default_rng(2).integers(1, 2048, 5000)
     assert packing.pack(lengths)[0].max() + 1 <= 1.01 * lengths.sum() / 2048 + 1
