@@ -29,9 +29,9 @@ def fire_timers(rows: DataFrame, key: str, ts: str, seq: str, due: Column, cance
     ``due`` is the time for which a row sets a timer, or null; the row has no effect
     while another timer is pending, unless ``cancels`` clears that one first. Rows
     are handled in the order of (``ts``, ``seq``), which must not repeat within a
-    key; rows without a key are left out. ``end`` is the event time that has been reached after all
-    rows, so none is later; timers still pending then fire if due by it.
-    ``block`` cuts the order into pieces, as for :func:`eventide.operators.ordering.running`.
+    key; rows without a key are left out. ``end`` is the event time reached after all
+    rows, so none is later; timers still pending then fire if due by it. ``block`` cuts
+    the order into pieces, as for :func:`eventide.operators.ordering.running`.
     """
     acting = rows.select(F.col(key).alias("key"), F.col(ts).alias("ts"), F.col(seq).alias("seq"), due.alias("due"),
                          F.coalesce(cancels, F.lit(False)).alias("cancels"), block.alias("block"))
