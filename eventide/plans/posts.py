@@ -22,8 +22,16 @@ def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _analyzed(spark: SparkSession, data_dir: str, *fields: str, extra=()) -> DataFrame:
-    posts = _posts(spark, data_dir)
-    return posts.select("post_id", *extra, *[S.analyze(F.col(f)).alias(f"{f}_tok") for f in fields])
+    """Posts with the tokens of some fields, stored, as a search passes over them more than once.
+
+    Posts are dealt out before they are analysed: a table may be one file that a single task reads.
+    """
+    path = f"{work_dir(spark, 'tokens')}/posts"
+    posts = _posts(spark, data_dir).select("post_id", *extra, *fields)
+    docs = posts.repartition(int(spark.conf.get("spark.sql.shuffle.partitions"))).select(
+        "post_id", *extra, *[S.analyze(F.col(f)).alias(f"{f}_tok") for f in fields])
+    docs.write.parquet(path)
+    return spark.read.schema(docs.schema).parquet(path)
 
 
 def _scored(spark: SparkSession, docs: DataFrame, field: str, text: str,
@@ -125,7 +133,7 @@ def match_search(spark: SparkSession, data_dir: str) -> DataFrame:
     analysed = S.analyze_queries(spark, [text for _, text, _, _ in MATCH_QUERIES])
     queries = [(qid, ts, mode, pct) for (qid, _, mode, pct), ts in zip(MATCH_QUERIES, analysed)]
     terms = list(dict.fromkeys(t for _, ts, _, _ in queries for t in ts))
-    # Documents are analysed once into a narrow table of (length, tf per term);
+    # Documents are reduced once to a narrow table of (length, tf per term);
     # its exchange is shared by the statistics and the scoring branch.
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     per_doc = docs.select("post_id", F.size("body_tok").alias("_len"),

@@ -93,6 +93,13 @@ def test_index_search_of_odd_texts(spark, tmp_path):
         ("Stream", 1, 3), ("Stream", 2, 1), ("of a", 1, 3), ("of a", 2, 1), ("stream", 1, 3), ("stream", 2, 1)]
 
 
+def test_one_file_is_analysed_once_by_many_tasks(spark, sf_dir, corpus):
+    docs = P._analyzed(spark, sf_dir, "body")
+    assert len(spark.read.parquet(f"{sf_dir}/posts.parquet").inputFiles()) == 1 < len(docs.inputFiles())
+    assert "regexp" not in docs._jdf.queryExecution().toString()
+    assert {r.post_id: r.body_tok for r in docs.collect()} == {i: tok(r.body) for i, r in corpus.items()}
+
+
 def test_match_and_page(spark, sf_dir, corpus):
     toks, n, avg = stats(corpus, "body")
     want = []
