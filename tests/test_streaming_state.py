@@ -5,11 +5,13 @@ import pyarrow.parquet as pq
 import pytest
 from conftest import assert_same_rows, duck, rows_of_duck, rows_of_spark
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import Row
 
 from eventide.plans import broker, clickstream, sensor_streams, sensors
 from eventide.sources.tables import SCHEMAS, read_table
 from eventide.streaming.ranking import rank_windows
-from eventide.streaming.stateful import ALERT_SCHEMA, jump_alerts_in_order, jump_alerts_stream, run_to_files
+from eventide.streaming.stateful import (ALERT_SCHEMA, FIRST_OF_EACH_KIND, jump_alerts_in_order, jump_alerts_stream,
+                                         run_to_files)
 
 
 def test_jump_alerts_stream_survives_restart(spark, sf_dir, tmp_path):
@@ -111,6 +113,35 @@ def test_high_low_routing_survives_restart(spark, sf_dir, tmp_path):
         assert_same_rows(rows_of_spark(spark.read.parquet(path).select("seq")), expected)
 
 
+class CountedValue:
+    """A value state that counts the messages to Spark."""
+
+    def __init__(self):
+        self.value, self.calls = None, 0
+
+    def get(self):
+        self.calls += 1
+        return self.value
+
+    def update(self, value):
+        self.calls += 1
+        self.value = value
+
+
+def test_first_events_of_a_key_cost_two_messages(spark):
+    first = CountedValue()
+
+    def after(*events):  # made-up order steps
+        rows = [Row(key="o", kind=kind, at=at, id=event, value=at) for kind, at, event in events]
+        first.calls = 0
+        return sorted((r.kind, r.at, r.id) for r in FIRST_OF_EACH_KIND.handle(("o",), iter(rows), {"first": first}))
+    assert after(("paid", 5, "b"), ("paid", 5, "a"), ("created", 7, "c"), ("shipped", 9, "d")) == [
+        ("created", 7, "c"), ("paid", 5, "a"), ("shipped", 9, "d")]
+    assert first.calls == 2
+    assert after(("paid", 6, "e"), ("created", 1, "f")) == [("created", 1, "f")]
+    assert after(("created", 2, "g")) == [] and first.calls == 1
+
+
 def same_progress(got, sf_dir):
     """DuckDB gives a struct as its fields in the order of their names."""
     named = [(key, status, tuple((("born_ts", ts), ("step", step)) for step, ts in steps), late)
