@@ -77,18 +77,20 @@ SELECT user_id, item_id, category_id, lower(trim(behavior, ' ')) AS behavior, ts
 FROM user_behavior WHERE lower(trim(behavior, ' ')) IN ('pv', 'cart', 'fav', 'buy')
 """
 
+# Views are counted per slide, and the counts dealt out by item before each is copied into its twelve windows.
 HOT_ITEMS_SPARK_SQL = """
-WITH views AS (
-  SELECT item_id, event_time FROM clickstream WHERE behavior = 'pv'
+WITH slides AS (
+  SELECT window(event_time, '5 minutes').end AS slide_end, item_id, count(*) AS cnt
+  FROM clickstream WHERE behavior = 'pv' GROUP BY 1, 2
+), dealt AS (
+  SELECT /*+ REPARTITION({parts}, item_id) */ unix_millis(slide_end) AS slide_end, item_id, cnt FROM slides
 ), counted AS (
-  SELECT window(event_time, '1 hour', '5 minutes') AS w, item_id, count(*) AS cnt
-  FROM views GROUP BY window(event_time, '1 hour', '5 minutes'), item_id
+  SELECT slide_end + nth * 300000 AS window_end, item_id, sum(cnt) AS cnt
+  FROM dealt LATERAL VIEW explode(sequence(0, 11)) AS nth GROUP BY 1, 2
 ), ranked AS (
-  SELECT unix_millis(w.end) AS window_end, item_id, cnt,
-         row_number() OVER (PARTITION BY w.end ORDER BY cnt DESC, item_id) AS rank
-  FROM counted
+  SELECT *, row_number() OVER (PARTITION BY window_end ORDER BY cnt DESC, item_id) AS rank FROM counted
 )
-SELECT window_end, item_id, cnt, CAST(rank AS INT) AS rank FROM ranked WHERE rank <= 5
+SELECT window_end, item_id, cnt, rank FROM ranked WHERE rank <= 5
 """
 
 
@@ -97,7 +99,7 @@ def hot_items_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     behavior = read_table(spark, data_dir, "user_behavior")
     behavior.withColumn("event_time", F.timestamp_seconds("ts")).createOrReplaceTempView(
         "clickstream")
-    return spark.sql(HOT_ITEMS_SPARK_SQL)
+    return spark.sql(HOT_ITEMS_SPARK_SQL.format(parts=int(spark.conf.get("spark.sql.shuffle.partitions"))))
 
 
 # Reference query for the hot-items ranking in DuckDB over the raw table.

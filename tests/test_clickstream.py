@@ -15,6 +15,12 @@ def test_hot_items_sql_equals_dataframe_form(spark, sf_dir):
     assert_same_rows(a, b, key_len=2)
 
 
+def test_hot_items_sql_shuffles_no_copies(spark, sf_dir):
+    """Counts are copied into their windows after they were dealt out, and only ranked items move again."""
+    plan = cs.hot_items_sql(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("Generate")[0].count("Exchange") == 1
+
+
 def test_ranks_are_dense_from_one(spark, sf_dir):
     rows = cs.hot_items(spark, sf_dir).groupBy("window_end").agg(
         {"rank": "max", "*": "count"}).collect()
