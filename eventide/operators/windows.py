@@ -54,6 +54,18 @@ def sliding_pane_counts(df: DataFrame, keys: Sequence[str], ts_seconds: Column,
     return by_window.groupBy("window_end", *keys).agg(F.sum("_c").alias("cnt"))
 
 
+def windows_of_panes(panes: DataFrame, keys: Sequence[str], size_s: int, slide_s: int) -> DataFrame:
+    """Counts per (window_end, *keys) from the counts ``cnt`` of slides that end at ``pane_end`` (epoch seconds).
+
+    Slides are dealt out by key before each is copied into its windows, so the copies are summed where they
+    are made and never shuffled. A key has one row per slide, however often it was counted.
+    """
+    parts = int(panes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    nth = F.explode(F.sequence(F.lit(0), F.lit(size_s // slide_s - 1)))
+    return (panes.repartition(parts, *keys).select(*keys, "cnt", "pane_end", nth.alias("_i"))
+            .groupBy(*keys, (F.col("pane_end") + F.col("_i") * slide_s).alias("window_end")).agg(F.sum("cnt").alias("cnt")))
+
+
 def window_apply(df: DataFrame, keys: Sequence[str], ts_seconds: Column, size_s: int, fn,
                  schema) -> DataFrame:
     """Run ``fn(pandas rows) -> pandas rows`` over all rows of each (key, tumbling window).

@@ -1,12 +1,12 @@
 """Ranking the sliding windows of a stream, once each, when they close.
 
 Spark cannot run ``row_number`` on a stream, and collecting every key of a
-window into one array does not bound memory. Instead the counting stages run
-in ``append`` mode, so each window's counts are emitted exactly once, complete,
-in the micro-batch where the watermark passes the window's end. Each
-micro-batch is then an ordinary DataFrame of closed windows, ranked with the
-same batch operator as the batch job and written under its ``batch_id`` (a
-replayed batch overwrites itself).
+window into one array does not bound memory. Instead the stream counts each key
+per slide in ``append`` mode, so a slide's counts are emitted exactly once,
+complete, in the micro-batch where the watermark passes its end. They are stored
+under their ``batch_id``. The windows that end with these slides are then summed
+and ranked by the same batch operators as in the batch job (a replayed batch
+overwrites itself). So the state holds a count once, not once for each window.
 
 A stream that ends leaves windows open, as no later event moves the watermark.
 :func:`rank_to_the_end` therefore sends one last row from a second source, whose
@@ -18,44 +18,57 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.operators.windows import top_n_per_group
+from eventide.operators.windows import top_n_per_group, windows_of_panes
+from eventide.streaming.stateful import rocksdb_state
 
 EVENTS = "key long, counts boolean, ts long"
+PANES = "pane_end long, key long, cnt long, batch_id long"
 
 
-def ranked_windows_sink(path: str, n: int):
-    """``foreachBatch`` function ranking the closed windows of a micro-batch."""
+def ranked_windows_sink(root: str, size_s: int, slide_s: int, n: int):
+    """``foreachBatch`` function that stores the closed slides of a micro-batch and ranks the windows closed with them."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        ranked = top_n_per_group(batch, ["window_end"], [F.col("cnt").desc(), F.col("key").asc()], n)
-        (ranked.select("window_end", "key", "cnt", F.col("rank").cast("int"),
-                       F.lit(batch_id).cast("long").alias("batch_id"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(path))
+        def store(rows: DataFrame, name: str) -> None:
+            (rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{root}/{name}"))
+        store(batch, "panes")
+        panes = batch.sparkSession.read.schema(PANES).parquet(f"{root}/panes").where(F.col("batch_id") <= batch_id)
+        earlier = F.col("batch_id") < batch_id
+        before, now = panes.agg(F.max(F.when(earlier, F.col("pane_end"))), F.max(F.when(~earlier, F.col("pane_end")))).first()
+        before = -(1 << 62) if before is None else before
+        now = before if now is None else now
+        counted = panes.where((F.col("cnt") > 0) & (F.col("pane_end") > before - size_s))
+        closed = windows_of_panes(counted, ["key"], size_s, slide_s).where(
+            (F.col("window_end") > before) & (F.col("window_end") <= now))
+        ranked = top_n_per_group(closed, ["window_end"], [F.col("cnt").desc(), F.col("key").asc()], n)
+        store(ranked.select((F.col("window_end") * 1000).alias("window_end"), "key", "cnt", F.col("rank").cast("int")), "ranked")
     return write
 
 
-def closed_window_counts(events: DataFrame, delay_s: int, size_s: int, slide_s: int) -> DataFrame:
-    """Streaming ``(window_end ms, key, cnt)`` of rows that count, once a window has closed.
+def closed_pane_counts(events: DataFrame, delay_s: int, slide_s: int) -> DataFrame:
+    """Streaming ``(pane_end, key, cnt)`` of the rows that count in each slide, once it has closed.
 
-    Rows are counted per slide first, so a row is one state update and not one
-    for each window it lies in. Rows more than ``delay_s`` behind the latest
-    event time are dropped as late.
+    Rows more than ``delay_s`` behind the latest event time are dropped as late.
+    Each row also leaves a count of 0 in the slide that closes once the row has been
+    seen. So the latest slide emitted tells how far event time has come, also when
+    nothing was counted there.
     """
-    timed = events.withColumn("event_time", F.timestamp_seconds("ts")).withWatermark("event_time", f"{delay_s} seconds")
-    # The condition names the event time, or Spark would filter before it takes note of the time.
-    counting = timed.where(F.when(F.col("event_time").isNotNull(), F.col("counts")))
-    panes = counting.groupBy(F.window("event_time", f"{slide_s} seconds").alias("pane"), "key").agg(F.count("*").alias("cnt"))
-    windows = F.window(F.window_time("pane"), f"{size_s} seconds", f"{slide_s} seconds").alias("w")
-    return panes.groupBy(windows, "key").agg(F.sum("cnt").alias("cnt")).select(
-        F.unix_millis("w.end").alias("window_end"), "key", "cnt")
+    seen = F.struct(F.lit(None).cast("long").alias("key"), F.lit(False).alias("counts"),
+                    (F.col("ts") - delay_s - slide_s).alias("ts"))
+    rows = events.select(F.explode(F.array(F.struct("key", "counts", "ts"), seen)).alias("e")).select("e.*")
+    timed = rows.withColumn("event_time", F.timestamp_seconds("ts")).withWatermark("event_time", f"{delay_s} seconds")
+    return (timed.groupBy(F.window("event_time", f"{slide_s} seconds").alias("pane"), F.when(F.col("counts"), F.col("key")).alias("key"))
+            .agg(F.count_if("counts").alias("cnt")).select(F.unix_seconds("pane.end").alias("pane_end"), "key", "cnt"))
 
 
 def rank_windows(events: DataFrame, root: str, delay_s: int, size_s: int, slide_s: int, n: int) -> None:
     """Rank what the stream ``events`` (see EVENTS) holds now, and write it below ``root``; a later call goes on from there."""
     last = events.sparkSession.readStream.schema(EVENTS).parquet(f"{root}/end")
-    counts = closed_window_counts(events.union(last), delay_s, size_s, slide_s)
-    (counts.writeStream.outputMode("append").option("checkpointLocation", f"{root}/checkpoint")
-     .foreachBatch(ranked_windows_sink(f"{root}/ranked", n)).trigger(availableNow=True).start().awaitTermination())
+    counts = closed_pane_counts(events.union(last), delay_s, slide_s)
+    with rocksdb_state(events.sparkSession):
+        query = (counts.writeStream.outputMode("append").option("checkpointLocation", f"{root}/checkpoint")
+                 .foreachBatch(ranked_windows_sink(root, size_s, slide_s, n)).trigger(availableNow=True).start())
+    query.awaitTermination()
 
 
 def rank_to_the_end(events: DataFrame, root: str, last_ts: int, delay_s: int, size_s: int = 3600, slide_s: int = 300,

@@ -1,4 +1,5 @@
 import os
+import tracemalloc
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -10,8 +11,8 @@ from pyspark.sql import Row
 from eventide.plans import broker, clickstream, sensor_streams, sensors
 from eventide.sources.tables import SCHEMAS, read_table
 from eventide.streaming.ranking import rank_windows
-from eventide.streaming.stateful import (ALERT_SCHEMA, FIRST_OF_EACH_KIND, jump_alerts_in_order, jump_alerts_stream,
-                                         run_to_files)
+from eventide.streaming.stateful import (ALERT_SCHEMA, BATCH_READINGS, FIRST_OF_EACH_KIND, jump_alerts_in_order,
+                                         jump_alerts_stream, jump_rule, run_to_files)
 
 
 def test_jump_alerts_stream_survives_restart(spark, sf_dir, tmp_path):
@@ -54,6 +55,19 @@ def test_jump_alerts_in_several_ranges(spark, sf_dir, tmp_path):
     assert spark.read.schema(ALERT_SCHEMA).parquet(str(tmp_path / "none/alerts")).count() == 0
 
 
+def test_jump_rule_holds_few_bytes_of_a_reading(spark):
+    """A sensor may have all readings of a micro-batch, so these set how large a micro-batch can be."""
+    n, last, reading = 100_000, CountedValue(), Row("seq", "name", "temperature")
+    rows = (reading(seq, "s", 20.0) for seq in range(n, 0, -1))
+    tracemalloc.start()
+    try:
+        assert list(jump_rule(10.0).handle(("s",), rows, {"last": last})) == []
+        assert tracemalloc.get_traced_memory()[1] / n * BATCH_READINGS < 1e9 and BATCH_READINGS >= 1 << 23
+    finally:
+        tracemalloc.stop()
+    assert last.value == (n, 20.0)
+
+
 def test_late_reading_fails_the_jump_alerts(spark, tmp_path):
     src, out, ckpt = (str(tmp_path / name) for name in ("src", "out", "ckpt"))
 
@@ -97,6 +111,17 @@ def test_window_is_ranked_when_it_closes(spark, tmp_path):
     assert after((1, True, 5), (9, True, 700)) == [(300_000, 1, 2), (600_000, 2, 3)]
 
 
+def test_windows_without_later_counts_close_and_take_no_state(spark, tmp_path):
+    root, schema = str(tmp_path), "key long, counts boolean, ts long"
+    spark.createDataFrame([], schema).write.parquet(f"{root}/end")
+    for row in ((1, True, 10), (2, False, 2000)):
+        spark.createDataFrame([row], schema).write.mode("append").parquet(f"{root}/in")
+        rank_windows(spark.readStream.schema(schema).parquet(f"{root}/in"), root, 60, 600, 300, 1)
+    ranked = spark.read.schema("window_end long, key long, cnt long").parquet(f"{root}/ranked").drop("batch_id")
+    assert sorted(map(tuple, ranked.collect())) == [(300_000, 1, 1), (600_000, 1, 1)]
+    assert os.listdir(f"{root}/checkpoint/state") == ["0"]  # only the counts per slide are kept
+
+
 def test_high_low_routing_survives_restart(spark, sf_dir, tmp_path):
     from eventide.plans.sensor_streams import high_low_split, route_stream
     table = pq.read_table(f"{sf_dir}/sensor_readings.parquet")
