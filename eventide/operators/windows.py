hot_items_stream: drop slide counts that cannot reach a ranking before copying them

Symptom: hot_items_stream spent most of its CPU ranking. Every count of an item and slide was copied into twelve windows, and all copies were summed and sorted to keep five per window.
Evidence: over 3 million rows the ranking stage took the most time of all, 33 s of task time, and made twelve copies of each of 2.1 million counts.
Fix: a window's fifth highest count is at least that of each of its slides. Items that stay below it in all windows around a slide are left out there before the copies are made. Ties are kept, so the rows are the same.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1509 -> 1116 s, shuffle 0.45 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.40 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 369 -> 235 MB; at 6 GB of input CPU 7176 -> 3379 s, shuffle 2.59 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 1.89 -> 2.11 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 1879 -> 470 MB; with hot keys, at 1 GB of input CPU 1275 -> 991 s, shuffle 0.39 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.35 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 302 -> 201 MB.

@@ -26,6 +26,26 @@ def top_n_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
             .where(F.col(rank_col) <= n))
 
 
+def contending_panes(panes: DataFrame, keys: Sequence[str], pane: str, cnt: str, reach: int, n: int) -> DataFrame:
+    """The pane counts without those that cannot lead to one of the ``n`` highest counts of any sliding window.
+
+    ``panes`` has one row per pane and key; windows that share a pane lie within ``reach`` of it. A window holds
+    all that its panes hold, so its n-th highest count is at least the n-th highest of each pane. A key that has
+    fewer than that in the whole reach of a pane can do without its count there. Keys that tie are kept.
+
+    The n-th highest counts are broadcast: one row per pane of time, however many rows and keys there are.
+    """
+    highest_first = Window.partitionBy(pane).orderBy(F.desc(cnt))
+    nth_highest = (panes.groupBy(pane, cnt).agg(F.count(F.lit(1)).alias("_keys"))
+                   .withColumn("_upto", F.sum("_keys").over(highest_first)).where(F.col("_upto") >= n)
+                   .groupBy(F.col(pane).alias("_at")).agg(F.max(cnt).alias("_nth")))
+    around = Window.partitionBy(*keys).orderBy(pane).rangeBetween(-reach, reach)
+    # A null-safe join adds no filter on its key, so both sides can read one shuffle of the panes.
+    return (panes.withColumn("_around", F.sum(cnt).over(around))
+            .join(F.broadcast(nth_highest), F.col(pane).eqNullSafe(F.col("_at")), "left")
+            .where(F.col("_nth").isNull() | (F.col("_around") >= F.col("_nth"))).drop("_around", "_at", "_nth"))
+
+
 def sliding_pane_counts(df: DataFrame, keys: Sequence[str], ts_seconds: Column, size_s: int,
                         slide_s: int, first_window: Column | None = None) -> DataFrame:
     """Counts per (window_end, *keys) for epoch-aligned sliding windows [start, end).

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.operators.windows import top_n_per_group, windows_of_panes
+from eventide.operators.windows import contending_panes, top_n_per_group, windows_of_panes
 from eventide.streaming.stateful import rocksdb_state
 
 EVENTS = "key long, counts boolean, ts long"
@@ -38,7 +38,8 @@ def ranked_windows_sink(root: str, size_s: int, slide_s: int, n: int):
         before = -(1 << 62) if before is None else before
         now = before if now is None else now
         counted = panes.where((F.col("cnt") > 0) & (F.col("pane_end") > before - size_s))
-        closed = windows_of_panes(counted, ["key"], size_s, slide_s).where(
+        contending = contending_panes(counted, ["key"], "pane_end", "cnt", size_s - slide_s, n)
+        closed = windows_of_panes(contending, ["key"], size_s, slide_s).where(
             (F.col("window_end") > before) & (F.col("window_end") <= now))
         ranked = top_n_per_group(closed, ["window_end"], [F.col("cnt").desc(), F.col("key").asc()], n)
         store(ranked.select((F.col("window_end") * 1000).alias("window_end"), "key", "cnt", F.col("rank").cast("int")), "ranked")
