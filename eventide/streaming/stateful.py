hot_items_stream: keep state without counting its keys on every write

Symptom: most of the CPU left in hot_items_stream went into writing and removing the counts it keeps in state.
Evidence: over 3 million rows the stage that writes 2.1 million counts took 19 s of task time and the one that removes them 16 s. RocksDB looked up each key again on every write and removal, only to report how many there are.
Fix: streams that keep state in RocksDB switch that count off while they start. The setting is put back for the rest of the session. Progress reports of these streams no longer give the number of keys.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1509 -> 1116 s, shuffle 0.45 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.40 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 369 -> 235 MB; at 6 GB of input CPU 7176 -> 3379 s, shuffle 2.59 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 1.89 -> 2.11 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 1879 -> 470 MB; with hot keys, at 1 GB of input CPU 1275 -> 991 s, shuffle 0.39 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.35 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 302 -> 201 MB.

@@ -24,8 +24,12 @@ ALERT_SCHEMA = "seq long, name string, prev_temperature double, temperature doub
 READING_SCHEMA = "seq long, name string, temperature double"
 #: Readings in one micro-batch. One task may get all of them if they are of one sensor; it holds some 80 bytes of each.
 BATCH_READINGS = 1 << 23
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State lies in RocksDB. Its keys are not counted: only progress reports show that, and it costs a lookup for each write.
+ROCKSDB = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -68,12 +72,17 @@ def keyed_state(rows: DataFrame, keys: Sequence[str], rule: Rule) -> DataFrame:
 @contextmanager
 def rocksdb_state(spark: SparkSession) -> Iterator[None]:
     """Queries started here keep their state in RocksDB, which named states need and which spills to disk."""
-    before = spark.conf.get(PROVIDER)
-    spark.conf.set(PROVIDER, ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in ROCKSDB}
+    for name, value in ROCKSDB.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(PROVIDER, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def jump_rule(threshold: float) -> Rule:

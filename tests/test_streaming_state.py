@@ -12,7 +12,7 @@ from eventide.plans import broker, clickstream, sensor_streams, sensors
 from eventide.sources.tables import SCHEMAS, read_table
 from eventide.streaming.ranking import rank_windows
 from eventide.streaming.stateful import (ALERT_SCHEMA, BATCH_READINGS, FIRST_OF_EACH_KIND, jump_alerts_in_order,
-                                         jump_alerts_stream, jump_rule, run_to_files)
+                                         jump_alerts_stream, jump_rule, rocksdb_state, run_to_files)
 
 
 def test_jump_alerts_stream_survives_restart(spark, sf_dir, tmp_path):
@@ -122,6 +122,15 @@ def test_windows_without_later_counts_close_and_take_no_state(spark, tmp_path):
     assert os.listdir(f"{root}/checkpoint/state") == ["0"]  # only the counts per slide are kept
 
 
+def test_state_settings_hold_only_within(spark):
+    """Keys in state are not counted on each write, and the session's own settings come back."""
+    count_keys, provider = (f"spark.sql.streaming.stateStore.{x}" for x in ("rocksdb.trackTotalNumberOfRows", "providerClass"))
+    before = spark.conf.get(provider)
+    with rocksdb_state(spark):
+        assert spark.conf.get(count_keys) == "false" and "RocksDB" in spark.conf.get(provider)
+    assert spark.conf.get(count_keys, None) is None and spark.conf.get(provider) == before
+
+
 def test_high_low_routing_survives_restart(spark, sf_dir, tmp_path):
     from eventide.plans.sensor_streams import high_low_split, route_stream
     table = pq.read_table(f"{sf_dir}/sensor_readings.parquet")
