hot_items: leave out slide counts that cannot reach a ranking before copying them

Symptom: hot_items spilled to disk on larger tables. A task held and sorted twelve copies of every count of an item and slide, and all copies were shuffled.
Evidence: over 15 million rows in one process with 2 GB of heap, Spark's event log shows 2092 MB spilled. 725 MB came from summing the copies before the shuffle and 1337 MB from summing and sorting them after it.
Fix: counts of items that cannot be among the best five of any window are left out before the copies are made, as the streaming form does. Ties are kept and the rows are the same.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1051 -> 230 s, shuffle 2.10 -> 0.38 GB, spill 1.34 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 55 -> 7 s, peak JVM execution memory of a task 1208 -> 270 MB; at 6 GB of input CPU 5491 -> 769 s, shuffle 12.34 -> 2.26 GB, spill 8.54 -> 0.00 GB, read 0.82 -> 0.82 GB, longest task 237 -> 17 s, peak JVM execution memory of a task 3758 -> 806 MB; with hot keys, at 1 GB of input CPU 893 -> 223 s, shuffle 1.78 -> 0.32 GB, spill 1.12 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 42 -> 6 s, peak JVM execution memory of a task 1141 -> 237 MB.

@@ -47,21 +47,28 @@ def contending_panes(panes: DataFrame, keys: Sequence[str], pane: str, cnt: str,
 
 
 def sliding_pane_counts(df: DataFrame, keys: Sequence[str], ts_seconds: Column, size_s: int,
-                        slide_s: int, first_window: Column | None = None) -> DataFrame:
+                        slide_s: int, first_window: Column | None = None, best: int | None = None) -> DataFrame:
     """Counts per (window_end, *keys) for epoch-aligned sliding windows [start, end).
 
     ``ts_seconds`` is event time in epoch seconds (long). The result has
     ``window_end`` in epoch seconds and ``cnt``. With ``first_window`` (an int
     column 0 to size/slide - 1) a row skips that many of its earliest windows,
     which is how rows that arrived late for some windows are handled.
+
+    A caller that ranks the counts and keeps ``best`` of each window says so; then
+    most of the others are never made. What remains of them may be too low.
     """
     if size_s % slide_s:
         raise ValueError("window size must be a multiple of the slide")
+    if best is not None and first_window is not None:
+        raise ValueError("rows that skip windows cannot be screened for the best counts")
     per = size_s // slide_s
     pane = F.floor(ts_seconds / F.lit(slide_s)).cast("long")
     skip = first_window if first_window is not None else F.lit(0)
     panes = (df.select(*keys, pane.alias("_pane"), skip.cast("int").alias("_skip"))
              .groupBy("_pane", "_skip", *keys).agg(F.count(F.lit(1)).alias("_c")))
+    if best is not None:
+        panes = contending_panes(panes, keys, "_pane", "_c", per - 1, best)
     # A row in pane p belongs to windows ending at panes p+1 .. p+per; the
     # earliest-ending one is the first to close, so skipping drops from there.
     expanded = panes.where(F.col("_skip") < per).select(

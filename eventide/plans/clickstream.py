@@ -30,7 +30,7 @@ def rank_hot_items(behavior: DataFrame, size_s: int = 3600, slide_s: int = 300,
 
     Returns ``(window_end ms, item_id, cnt, rank)``; ties rank by item id.
     """
-    counts = sliding_pane_counts(page_views(behavior), ["item_id"], F.col("ts"), size_s, slide_s)
+    counts = sliding_pane_counts(page_views(behavior), ["item_id"], F.col("ts"), size_s, slide_s, best=n)
     ranked = top_n_per_group(counts, ["window_end"],
                              [F.col("cnt").desc(), F.col("item_id").asc()], n)
     return ranked.select((F.col("window_end") * 1000).alias("window_end"), "item_id", "cnt",

@@ -21,6 +21,12 @@ def test_hot_items_sql_shuffles_no_copies(spark, sf_dir):
     assert plan.split("Generate")[0].count("Exchange") == 1
 
 
+def test_hot_items_shuffles_no_copies(spark, sf_dir):
+    """A view's count is copied into its windows after the items were dealt out, and only ranked items move again."""
+    plan = cs.hot_items(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("Generate")[0].count("Exchange") == 1
+
+
 def test_ranks_are_dense_from_one(spark, sf_dir):
     rows = cs.hot_items(spark, sf_dir).groupBy("window_end").agg(
         {"rank": "max", "*": "count"}).collect()

@@ -1,6 +1,7 @@
+import pytest
 from pyspark.sql import functions as F
 
-from eventide.operators.windows import contending_panes, top_n_per_group, windows_of_panes
+from eventide.operators.windows import contending_panes, sliding_pane_counts, top_n_per_group, windows_of_panes
 
 
 def _panes(spark):
@@ -26,3 +27,15 @@ def test_contending_panes_rank_like_all_panes(spark):
 def test_panes_are_all_kept_when_every_count_ties(spark):
     panes = _panes(spark).withColumn("cnt", F.lit(1).cast("long"))
     assert contending_panes(panes, ["key"], "pane_end", "cnt", 3300, 3).count() == panes.count()
+
+
+def test_best_counts_are_those_of_all_counts(spark):
+    """Also with repeated rows and without a key or a time."""
+    rows = _panes(spark).select("key", F.col("pane_end").alias("ts"), F.explode(F.sequence(F.lit(1), "cnt")))
+
+    def ranked(**given):
+        counts = sliding_pane_counts(rows, ["key"], F.col("ts"), 3600, 300, **given)
+        return set(top_n_per_group(counts, ["window_end"], [F.desc("cnt"), F.asc("key")], 3).collect())
+    assert ranked(best=3) == ranked()
+    with pytest.raises(ValueError, match="skip windows"):
+        ranked(best=3, first_window=F.lit(1))
