user_sessions: bring the events of a user together once and count sessions there

Symptom: user_sessions wrote and read many times more shuffle data than its table holds.
Evidence: over 3 million rows (23 MB) it wrote 347 MB in 15 exchanges. All events were dealt into blocks, moved for each of two running maxima, and moved twice more to count distinct items. Only users too active for one task need that.
Fix: the events of all other users are shuffled once, by user, and ordered and counted where they are. A user with over a tenth of a task's average events still goes through the blocks. The table of those users is broadcast; it has at most ten for each task at any data size.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 714 -> 423 s, shuffle 3.57 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.32 GB, longest task 9 -> 24 s, peak JVM execution memory of a task 679 -> 201 MB; at 6 GB of input CPU 2605 -> 1395 s, shuffle 21.76 -> 2.84 GB, spill 0.00 -> 0.04 GB, read 2.31 -> 1.91 GB, longest task 14 -> 32 s, peak JVM execution memory of a task 1008 -> 369 MB; with hot keys, at 1 GB of input CPU 682 -> 474 s, shuffle 3.53 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.31 GB, longest task 8 -> 26 s, peak JVM execution memory of a task 679 -> 201 MB.

@@ -6,7 +6,7 @@ event time ``ts`` in epoch seconds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.time import utc_instant
@@ -113,31 +113,52 @@ SELECT window_end, item_id, cnt, rank FROM r WHERE rank <= 5
 """
 
 
+def busy_users(behavior: DataFrame) -> DataFrame:
+    """Users with more than a tenth of the events that a task gets on average, as ``busy``.
+
+    So there are at most ten for each task, however large the table is.
+    """
+    share = behavior.count() / int(behavior.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return behavior.groupBy(F.col("user_id").alias("busy")).count().where(F.col("count") > share / 10).select("busy")
+
+
 def sessionize(behavior: DataFrame, gap_s: int = 1800) -> DataFrame:
     """Sessions per user: consecutive events at most ``gap_s`` apart share a session.
 
     A session starts at an event whose previous event of the same user is
-    more than ``gap_s`` earlier (or absent). The previous event time comes from
-    a running maximum over blocks of similar numbers of events, so a very
-    active user is spread over many tasks.
+    more than ``gap_s`` earlier (or absent). The events of most users are
+    shuffled once, by user, then ordered and counted where they are. Those of
+    very active users are spread over many tasks: there the previous event time
+    and the session come from running maxima over blocks of similar numbers of
+    events.
     """
-    blocks = with_balanced_blocks(behavior.select("user_id", "item_id", "behavior", "ts"), ["user_id"], ["ts"])
+    events = behavior.select("user_id", "item_id", "behavior", "ts")
+    busy, is_busy = F.broadcast(busy_users(behavior)), F.col("user_id").eqNullSafe(F.col("busy"))
+    start = F.when(F.col("_prev_ts").isNull() | (F.col("ts") - F.col("_prev_ts") > gap_s), F.col("ts"))
+
+    in_time = Window.partitionBy("user_id").orderBy("ts")
+    together = (events.join(busy, is_busy, "left_anti").withColumn("_prev_ts", F.lag("ts").over(in_time))
+                .withColumn("_session", F.max(start).over(in_time)))
+
+    blocks = with_balanced_blocks(events.join(busy, is_busy, "left_semi"), ["user_id"], ["ts"])
     ordered = running(blocks, ["user_id"], ["ts"], F.col("_rblk"),
                       [("_prev_ts", "max", F.col("ts"))], inclusive=False)
     # Rows with equal ts are interchangeable here: the frame excludes the row
     # itself but may include its twins, whose gap is 0 either way.
-    starts = ordered.withColumn(
-        "_start", F.when(F.col("_prev_ts").isNull() | (F.col("ts") - F.col("_prev_ts") > gap_s),
-                         F.col("ts")))
-    tagged = running(starts, ["user_id"], [F.col("ts"), F.col("_start").desc_nulls_last()],
+    spread = running(ordered.withColumn("_start", start), ["user_id"],
+                     [F.col("ts"), F.col("_start").desc_nulls_last()],
                      F.col("_rblk"), [("_session", "max", F.col("_start"))])
-    return (tagged.groupBy("user_id", "_session").agg(
-        F.max("ts").alias("_last"), F.count(F.lit(1)).alias("events"),
-        F.count(F.when(F.col("behavior") == "pv", 1)).alias("pv"),
-        F.count_distinct("item_id").alias("items"))
-        .select("user_id", F.timestamp_seconds("_session").alias("session_start"),
-                F.timestamp_seconds(F.col("_last") + gap_s).alias("session_end"),
-                "events", "pv", "items"))
+
+    def sessions(tagged: DataFrame, items: Column) -> DataFrame:
+        return (tagged.groupBy("user_id", "_session").agg(
+            F.max("ts").alias("_last"), F.count(F.lit(1)).alias("events"),
+            F.count(F.when(F.col("behavior") == "pv", 1)).alias("pv"), items.alias("items"))
+            .select("user_id", F.timestamp_seconds("_session").alias("session_start"),
+                    F.timestamp_seconds(F.col("_last") + gap_s).alias("session_end"),
+                    "events", "pv", "items"))
+    # A set takes less memory than a distinct count, but only while a session is small.
+    return (sessions(together, F.size(F.collect_set("item_id")).cast("long"))
+            .unionByName(sessions(spread, F.count_distinct("item_id"))))
 
 
 def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

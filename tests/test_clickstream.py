@@ -1,6 +1,8 @@
 from conftest import assert_same_rows, duck, rows_of_duck, rows_of_spark
+from pyspark.sql import functions as F
 
 from eventide.plans import clickstream as cs
+from eventide.sources.tables import SCHEMAS
 
 
 def test_hot_items_matches_reference_sql(spark, sf_dir):
@@ -39,6 +41,25 @@ def test_user_sessions_match_reference_sql(spark, sf_dir):
     assert_same_rows(got, want, key_len=2)
 
 
+def test_user_sessions_shuffle_events_once(spark, sf_dir):
+    """The events of users who are not very active move once, by user, and are counted where they are."""
+    plan = cs.user_sessions(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("LeftAnti")[0].count("Exchange hashpartitioning") == 1
+
+
+def test_busy_users_have_the_same_sessions(spark, monkeypatch):
+    """Whether a user's events are spread or not; also for repeated rows and missing values."""
+    rows = [(user, (7 * k) % 5, 0, ("pv", "buy", None)[k % 3], 1000 * user + 600 * k * (k % 7))
+            for user in range(4) for k in range(40)]
+    odd = [(1, None, 0, "pv", 50), (1, 3, 0, "pv", None), (1, 4, 0, "pv", None), (None, 1, 0, "pv", 9), (5, None, 0, None, None)]
+    behavior = spark.createDataFrame(rows + rows[::3] + odd * 2, SCHEMAS["user_behavior"])
+    found = []
+    for busy in ("true", "false", "user_id = 2"):
+        monkeypatch.setattr(cs, "busy_users", lambda b, busy=busy: b.where(busy).select(F.col("user_id").alias("busy")).distinct())
+        found.append(sorted(map(str, cs.sessionize(behavior).collect())))
+    assert found[0] == found[1] == found[2] and len(found[0]) > 8
+
+
 def test_unique_visitors_within_error_bound(spark, sf_dir):
     est = {(r.grain, r.window_start.replace(tzinfo=None)): r.uv
            for r in cs.unique_visitors(spark, sf_dir).collect()}
